@@ -125,3 +125,29 @@ def read_landed_samples(spark: SparkSession, path: str, dataset: str,
     if params.check_hour(hour) is not None:
         df = df.where(F.col("hour") == hour)
     return df.select(*[F.col(c).cast(SAMPLE_SCHEMA[c].dataType) for c in SAMPLE_COLUMNS])
+
+
+def quality_summary(raw: DataFrame, dataset: str) -> DataFrame:
+    """One row of data-quality counts for a trace table.
+
+    ``n_rows`` rows read, ``n_valid`` kept as samples, ``bad_time``,
+    ``bad_lat``, ``bad_lon`` rejected by first failed check, ``n_repeats``
+    rows that repeat an earlier whole row exactly, ``n_conflicts`` valid
+    (entity_id, sec) keys with two or more distinct positions.
+    """
+    checked = validate_trace(raw, dataset)
+    counts = checked.agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(F.col("reason").isNull()).alias("n_valid"),
+        F.count_if(F.col("reason") == "time").alias("bad_time"),
+        F.count_if(F.col("reason") == "lat").alias("bad_lat"),
+        F.count_if(F.col("reason") == "lon").alias("bad_lon"))
+    n_distinct = raw.distinct().agg(F.count("*").alias("n"))
+    conflicts = (checked.where(F.col("reason").isNull())
+                 .select("entity_id", "sec", "lat", "lon").distinct()
+                 .groupBy("entity_id", "sec").agg(F.count("*").alias("n_pos"))
+                 .agg(F.count_if(F.col("n_pos") >= 2).alias("n")))
+    return counts.select(
+        F.lit(dataset).alias("dataset"), "n_rows", "n_valid", "bad_time", "bad_lat", "bad_lon",
+        (F.col("n_rows") - n_distinct.select("n").scalar()).alias("n_repeats"),
+        conflicts.select("n").scalar().alias("n_conflicts"))
