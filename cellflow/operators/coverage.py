@@ -188,7 +188,7 @@ def coverage_join(samples: DataFrame, cells: DataFrame, **grid_options) -> DataF
 
 
 def nearest_cells(coverage: DataFrame, k: int = params.DEFAULT_K,
-                  keys: tuple[str, ...] = ("entity_id", "hour", "sec")) -> DataFrame:
+                  keys: tuple[str, ...] = ("entity_id", "sec", "hour")) -> DataFrame:
     """The k nearest covering cells per (entity, time), nearest first.
 
     All rows of one key are pooled, even from repeated samples, so a cell may
@@ -203,7 +203,7 @@ def nearest_cells(coverage: DataFrame, k: int = params.DEFAULT_K,
 
 
 def serving_cell(coverage: DataFrame,
-                 keys: tuple[str, ...] = ("entity_id", "hour", "sec")) -> DataFrame:
+                 keys: tuple[str, ...] = ("entity_id", "sec", "hour")) -> DataFrame:
     """The nearest covering cell per (entity, time): ties to the lower ``cell_seq``.
 
     An aggregate rather than a window, so it combines map-side before the
