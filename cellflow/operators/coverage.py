@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellflow import params
-from cellflow.functions.geo import haversine_m, unit_lat_lon
+from cellflow.functions.geo import unit_lat_lon
 
 # Grid levels: tile edge as a multiple of the finest tile; the last level is
 # one tile for the whole sphere.
@@ -103,8 +103,15 @@ def cell_tiles(cells: DataFrame, tile_deg: float = 0.02, max_tiles_per_cell: int
     base = F.col("level").cast("long") * _LEVEL_SHIFT
     keys = F.flatten(F.transform(ty, lambda y: F.transform(
         tx, lambda x: base + y * _TY_SHIFT + x)))
+    phi = F.radians(F.col("c_lat"))
+    # Haversine test without the arc sine: d < range exactly when
+    # h < sin^2(range / 2R), and every point is within pi R.
+    half = F.col("range_m") / F.lit(2 * radius_m)
+    h_max = F.when(half < F.lit(math.pi / 2), F.sin(half) * F.sin(half)).otherwise(F.lit(2.0))
     return c.select(F.explode(keys).alias("tile_key"), "level", "cell_seq", "cell_id",
-                    "c_lat", "c_lon", "range_m")
+                    "c_lat", "c_lon", "range_m", phi.alias("c_phi"),
+                    F.radians(F.col("c_lon")).alias("c_lam"), F.cos(phi).alias("c_cos"),
+                    h_max.alias("h_max"))
 
 
 def sample_tile_key(lat: Column, lon: Column, level: int, tile_deg: float) -> Column:
@@ -139,9 +146,22 @@ class CellGrid:
     def _hinted(self, tiles: DataFrame) -> DataFrame:
         return F.broadcast(tiles) if self.broadcast else tiles
 
-    def _distance(self) -> Column:
-        return haversine_m(F.col("lat"), F.col("lon"), F.col("c_lat"), F.col("c_lon"),
-                           self.radius_m)
+    @staticmethod
+    def _sample_terms(lat: Column, lon: Column) -> list[Column]:
+        phi = F.radians(lat)
+        return [phi.alias("s_phi"), F.radians(lon).alias("s_lam"), F.cos(phi).alias("s_cos")]
+
+    @staticmethod
+    def _h(s_phi: Column, s_lam: Column, s_cos: Column, c_phi: Column, c_lam: Column,
+           c_cos: Column) -> Column:
+        """The haversine term h from precomputed radians and cosines."""
+        a = F.sin((c_phi - s_phi) / 2)
+        b = F.sin((c_lam - s_lam) / 2)
+        return a * a + s_cos * c_cos * b * b
+
+    def _dist_from_h(self, h: Column) -> Column:
+        h = F.least(h, F.lit(1.0))
+        return F.lit(2.0 * self.radius_m) * F.atan2(F.sqrt(h), F.sqrt(F.lit(1.0) - h))
 
     def pairs(self, samples: DataFrame, carry: list[str] | None = None) -> DataFrame:
         """Every (sample row, cell row) with distance strictly below the range.
@@ -157,21 +177,22 @@ class CellGrid:
                 F.lit(None).cast("double").alias("dist_m"))
         keys = F.array(*[sample_tile_key(F.col("lat"), F.col("lon"), lv, self.tile_deg)
                          for lv in self.levels])
-        keyed = samples.select(*carry, "lat", "lon", F.explode(keys).alias("tile_key"))
-        joined = keyed.join(self._side, "tile_key").withColumn("dist_m", self._distance())
-        return joined.where(F.col("dist_m") < F.col("range_m")).select(
-            *carry, "cell_id", "cell_seq", "dist_m")
+        keyed = samples.select(*carry, *self._sample_terms(F.col("lat"), F.col("lon")),
+                               F.explode(keys).alias("tile_key"))
+        h = self._h(*[F.col(c) for c in ("s_phi", "s_lam", "s_cos", "c_phi", "c_lam", "c_cos")])
+        joined = keyed.join(self._side, "tile_key").where(h < F.col("h_max"))
+        return joined.select(*carry, "cell_id", "cell_seq", self._dist_from_h(h).alias("dist_m"))
 
     def _anti_chain(self, samples: DataFrame) -> DataFrame:
-        out = samples
+        cols = samples.columns
+        out = samples.select("*", *self._sample_terms(F.col("lat"), F.col("lon")))
         for lv in self.levels:
             side = self._hinted(self.tiles.where(F.col("level") == lv))
-            key = sample_tile_key(F.col("lat"), F.col("lon"), lv, self.tile_deg)
-            cond = (key == side["tile_key"]) & (haversine_m(
-                out["lat"], out["lon"], side["c_lat"], side["c_lon"], self.radius_m)
-                < side["range_m"])
-            out = out.join(side, cond, "left_anti")
-        return out
+            key = sample_tile_key(out["lat"], out["lon"], lv, self.tile_deg)
+            h = self._h(out["s_phi"], out["s_lam"], out["s_cos"],
+                        side["c_phi"], side["c_lam"], side["c_cos"])
+            out = out.join(side, (key == side["tile_key"]) & (h < side["h_max"]), "left_anti")
+        return out.select(*cols)
 
     def uncovered(self, samples: DataFrame) -> DataFrame:
         """Sample rows that no cell covers, all columns kept, repeats kept."""

@@ -19,13 +19,27 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread a scan over all task slots when it arrives in fewer splits.
+
+    Parquet splits by row group, so a small table can arrive as one or two
+    partitions and leave most cores idle through the expensive coverage
+    join. A large input already has more splits than slots and is left as
+    it is, without an extra shuffle.
+    """
+    slots = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cat.read_cell_catalog(spark, table_path(tables_dir, "cell_catalog"))
+    return spread(spark, cat.read_cell_catalog(spark, table_path(tables_dir, "cell_catalog")))
 
 
 def raw_trace(spark: SparkSession, tables_dir: str, dataset: str) -> DataFrame:
     name = params.TRACE_TABLES[params.check_dataset(dataset)]
-    return tr.read_trace_table(spark, table_path(tables_dir, name), dataset)
+    return spread(spark, tr.read_trace_table(spark, table_path(tables_dir, name), dataset))
 
 
 def region_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
