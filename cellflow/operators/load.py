@@ -125,10 +125,21 @@ def cell_hourly_load(attachments_n: DataFrame, visits: DataFrame, users: DataFra
                                for c in ("attachments", "visits", "users", "handovers")])
 
 
-def approx_cell_hourly_users(attachments: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct users per (cell_id, hour)."""
+def approx_distinct(col: str, lg_config_k: int = 14) -> Column:
+    """Estimated distinct count from a mergeable HLL sketch.
+
+    The sketch keeps exact hash coupons while a group is small and switches
+    to 2^k registers (relative error about 1.04 / 2^(k/2), 0.8% for k = 14)
+    only for large groups, so small counts are not rounded off and large
+    ones cost a few kilobytes per group. Partial sketches merge map-side.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_config_k)).cast("double")
+
+
+def approx_cell_hourly_users(attachments: DataFrame) -> DataFrame:
+    """Estimated distinct users per (cell_id, hour)."""
     return (attachments.groupBy("cell_id", "hour")
-            .agg(F.approx_count_distinct("entity_id", rsd).cast("double").alias("users_est")))
+            .agg(approx_distinct("entity_id").alias("users_est")))
 
 
 def approx_cell_distance_quantiles(attachments: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -273,7 +273,7 @@ def approx_cell_hourly_users(spark: SparkSession, tables_dir: str,
 def approx_hourly_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct entities per dataset and hour."""
     parts = [io.samples(spark, tables_dir, d, None).groupBy("hour")
-             .agg(F.approx_count_distinct("entity_id", 0.01).cast("double").alias("entities_est"))
+             .agg(load.approx_distinct("entity_id").alias("entities_est"))
              .select(F.lit(d).alias("dataset"), "hour", "entities_est")
              for d in params.DATASETS]
     return _union(parts)
