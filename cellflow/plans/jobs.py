@@ -234,7 +234,10 @@ def cell_hourly_load(spark: SparkSession, tables_dir: str, dataset: str = "phone
     g = io.grid(spark, tables_dir)
     cvg = g.pairs(io.samples(spark, tables_dir, dataset, None))
     att = cov.nearest_cells(cvg)
-    hand = mob.cell_hourly_handovers(mob.detect_handovers(cov.serving_cell(cvg)))
+    # The serving cell is the first attachment: taking it from the ranked
+    # attachments reuses their exchange instead of joining the pairs again.
+    serving = att.where(F.col("rank") == 1)
+    hand = mob.cell_hourly_handovers(mob.detect_handovers(serving))
     return load.cell_hourly_load(load.cell_hourly_attachments(att), load.cell_hourly_visits(att),
                                  load.cell_hourly_users(att), hand)
 

@@ -78,14 +78,19 @@ def validate_trace(raw: DataFrame, dataset: str) -> DataFrame:
         day, time_text = split_stamp(tcol)
     else:
         day, time_text = F.lit(None).cast(_S), tcol
-    sec = parse_time_of_day(time_text)
+    # The parsed fields come out of a one-row generator. Filters on them then
+    # stay above it instead of being pushed down with the parsing expression
+    # copied into every condition, so each row's text is parsed once.
+    parsed = F.inline(F.array(F.struct(day.alias("day"),
+                                       parse_time_of_day(time_text).alias("sec"))))
+    checked = raw.select("entity_id", tcol.alias("raw_time"), "lat", "lon", parsed)
+    sec = F.col("sec")
     reason = (F.when(sec.isNull(), "time")
               .when(~_finite(F.col("lat")), "lat")
               .when(~_finite(F.col("lon")), "lon"))
-    return raw.select("entity_id", tcol.alias("raw_time"), "lat", "lon",
-                      day.alias("day"), sec.alias("sec"),
-                      F.floor(sec / 3600).cast("int").alias("hour"),
-                      reason.alias("reason"))
+    return checked.select("entity_id", "raw_time", "lat", "lon", "day", "sec",
+                          F.floor(sec / 3600).cast("int").alias("hour"),
+                          reason.alias("reason"))
 
 
 def samples(raw: DataFrame, dataset: str, hour: int | None = None) -> DataFrame:
