@@ -19,3 +19,15 @@ def test_matches_sql(spark, sf001, tmp_path, name):
         df = getattr(jobs, name)(spark, sf001)
     diff = rows_diff(df.collect(), duck(sf001, oracle.QUERIES[name]))
     assert diff is None, diff
+
+
+ODD_ROWS = ["catalog_cells", "catalog_rejects", "region_cells", "catalog_geofence_text",
+            "catalog_duplicate_ids", "read_trace", "read_truck_trace", "trace_rejects",
+            "trace_quality_summary", "nearest_cells", "detect_handovers", "cell_hourly_visits"]
+
+
+@pytest.mark.parametrize("name", ODD_ROWS)
+def test_matches_sql_on_odd_rows(spark, data_root, name):
+    odd = f"{data_root}/odd"
+    diff = rows_diff(getattr(jobs, name)(spark, odd).collect(), duck(odd, oracle.QUERIES[name]))
+    assert diff is None, diff
