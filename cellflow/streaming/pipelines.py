@@ -7,11 +7,14 @@ nor double a row.
 
 Counts per cell and hour depend on all samples of their hour: a late sample
 can change a user's three nearest cells or fall between two earlier samples
-and change a handover. Derived tables are therefore kept per hour and
-refreshed after each run for the hours that new landed files touch, from the
-whole landed hour, so they always equal the batch result over the data seen
-so far. A refresh replaces its hour partitions and then records the files it
-has seen; repeating a refresh after a stop gives the same table.
+and change a handover. Everything derived from one entity's samples depends
+only on that entity, so landed samples are stored by hour and by a hash
+bucket of the entity id. After each run the (hour, bucket) partitions that new
+landed files touch are recomputed from all their landed samples and replace
+the same partitions of the derived table. Distinct users add up across
+buckets, since an entity lies in exactly one, so a view sums the buckets. A
+refresh replaces partitions before it records the files it has seen, so
+repeating it after a stop gives the same table.
 """
 
 from __future__ import annotations
@@ -21,11 +24,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from cellflow import params
 from cellflow.operators import coverage as cov
-from cellflow.operators import load
 from cellflow.operators import mobility as mob
 from cellflow.plans import inputs as io
 from cellflow.session import output_dir
@@ -50,19 +53,29 @@ def trace_stream(spark: SparkSession, source: str, dataset: str,
     return reader.parquet(source)
 
 
+BUCKETS = 64
+
+
+def entity_bucket(entity: str = "entity_id", buckets: int = BUCKETS) -> F.Column:
+    """Hash bucket of an entity id, the unit of incremental refresh."""
+    return F.pmod(F.xxhash64(F.col(entity)), F.lit(buckets)).cast("int")
+
+
 def land_stream(spark: SparkSession, source: str, dataset: str, root: str,
                 max_files_per_trigger: int | None = None) -> None:
     """Validate every arriving row; append samples and rejects; run until caught up.
 
-    Samples go to ``root/samples`` partitioned by hour, rejects with their
-    reason to ``root/rejects``. Progress lives in ``root/_checkpoints``.
+    Samples go to ``root/samples`` partitioned by hour and entity bucket,
+    rejects with their reason to ``root/rejects``. Progress lives in
+    ``root/_checkpoints``.
     """
     checked = tr.validate_trace(trace_stream(spark, source, dataset, max_files_per_trigger),
                                 dataset)
-    good = checked.where(F.col("reason").isNull()).select(*tr.SAMPLE_COLUMNS)
+    good = (checked.where(F.col("reason").isNull()).select(*tr.SAMPLE_COLUMNS)
+            .withColumn("bucket", entity_bucket()))
     bad = checked.where(F.col("reason").isNotNull()).select(*tr.REJECT_COLUMNS)
     runs = [
-        good.writeStream.format("parquet").partitionBy("hour")
+        good.writeStream.format("parquet").partitionBy("hour", "bucket")
         .option("path", f"{root}/samples")
         .option("checkpointLocation", f"{root}/_checkpoints/samples")
         .trigger(availableNow=True).start(),
@@ -77,34 +90,43 @@ def land_stream(spark: SparkSession, source: str, dataset: str, root: str,
             raise q.exception()
 
 
+_LANDED = T.StructType([*tr.SAMPLE_SCHEMA.fields, T.StructField("bucket", T.IntegerType())])
+
+
+def _landed(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(_LANDED).parquet(f"{root}/samples")
+
+
 def landed_samples(spark: SparkSession, root: str) -> DataFrame:
     """Samples landed so far, read through the sink's commit log."""
-    return (spark.read.schema(tr.SAMPLE_SCHEMA).parquet(f"{root}/samples")
-            .select(*tr.SAMPLE_COLUMNS))
+    return _landed(spark, root).select(*tr.SAMPLE_COLUMNS)
 
 
-def refresh_hourly(spark: SparkSession, root: str, name: str,
-                   compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Recompute the hours touched by newly landed files and store them.
+def refresh(spark: SparkSession, root: str, name: str,
+            compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Recompute the (hour, bucket) partitions touched by newly landed files.
 
-    ``compute`` maps the landed samples of some hours to rows with an
-    ``hour`` column. Hours are replaced whole with dynamic partition
-    overwrite; then the files seen are appended to a progress table.
+    ``compute`` maps the landed samples of some partitions to rows with
+    ``hour`` and ``bucket`` columns. Partitions are replaced whole with
+    dynamic partition overwrite; then the files seen are appended to a
+    progress table. Returns the stored table.
     """
     out, progress = f"{root}/{name}", f"{root}/_progress/{name}"
-    files = (spark.read.schema(tr.SAMPLE_SCHEMA).parquet(f"{root}/samples")
-             .select(F.col("_metadata.file_path").alias("file"), "hour"))
+    files = _landed(spark, root).select(F.col("_metadata.file_path").alias("file"),
+                                        "hour", "bucket")
     try:
-        seen = spark.read.parquet(progress)
-        new = files.join(seen, "file", "left_anti")
+        new = files.join(spark.read.parquet(progress), "file", "left_anti")
     except AnalysisException:
         new = files
-    new = new.distinct().cache()
-    hours = sorted(r["hour"] for r in new.select("hour").distinct().collect())
-    if hours:
-        rows = compute(landed_samples(spark, root).where(F.col("hour").isin(hours)))
+    new = new.distinct().persist()
+    # At most 24 x BUCKETS partition keys, a bounded list.
+    touched = sorted(r["k"] for r in new.select(
+        (F.col("hour") * BUCKETS + F.col("bucket")).alias("k")).distinct().collect())
+    if touched:
+        part = (F.col("hour") * BUCKETS + F.col("bucket")).isin(touched)
+        rows = compute(_landed(spark, root).where(part).select(*tr.SAMPLE_COLUMNS))
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("hour").parquet(out))
+         .partitionBy("hour", "bucket").parquet(out))
         new.select("file").distinct().write.mode("append").parquet(progress)
     new.unpersist()
     try:
@@ -113,6 +135,36 @@ def refresh_hourly(spark: SparkSession, root: str, name: str,
         return compute(landed_samples(spark, root).where(F.lit(False)))
 
 
+def users_by_bucket(grid: cov.CellGrid) -> Callable[[DataFrame], DataFrame]:
+    """Distinct users per cell, hour and entity bucket."""
+    def compute(s: DataFrame) -> DataFrame:
+        att = cov.nearest_cells(grid.pairs(s)).withColumn("bucket", entity_bucket())
+        return (att.groupBy("cell_id", "hour", "bucket")
+                .agg(F.count_distinct("entity_id").alias("users")))
+    return compute
+
+
+def handovers_by_bucket(grid: cov.CellGrid) -> Callable[[DataFrame], DataFrame]:
+    """Handover events with the entity bucket."""
+    return lambda s: (mob.detect_handovers(cov.serving_cell(grid.pairs(s)))
+                      .withColumn("bucket", entity_bucket()))
+
+
+def users_view(table: DataFrame) -> DataFrame:
+    """Users per cell and hour: the sum over entity buckets."""
+    return (table.groupBy("cell_id", F.col("hour").cast("int").alias("hour"))
+            .agg(F.sum("users").cast("long").alias("users")))
+
+
+def handovers_view(table: DataFrame) -> DataFrame:
+    return table.select("entity_id", "sec", F.col("hour").cast("int").alias("hour"),
+                        "from_cell", "to_cell")
+
+
+def hourly_handovers_view(table: DataFrame) -> DataFrame:
+    return mob.cell_hourly_handovers(handovers_view(table))
+
+
 def _grid(spark: SparkSession, tables_dir: str) -> cov.CellGrid:
     return io.grid(spark, tables_dir)
 
@@ -133,29 +185,20 @@ def stream_trace_validation(spark: SparkSession, tables_dir: str, dataset: str =
     return landed_samples(spark, root)
 
 
-def _users(grid: cov.CellGrid) -> Callable[[DataFrame], DataFrame]:
-    return lambda s: load.cell_hourly_users(cov.nearest_cells(grid.pairs(s)))
-
-
-def _handovers(grid: cov.CellGrid) -> Callable[[DataFrame], DataFrame]:
-    return lambda s: mob.detect_handovers(cov.serving_cell(grid.pairs(s)))
-
-
 def stream_cell_hourly_users(spark: SparkSession, tables_dir: str,
                              root: str | None = None) -> DataFrame:
     """Users per cell and hour of the phone trace, kept current as it streams in."""
     root = root or _stream_root(spark, tables_dir, "phone")
     land_stream(spark, _source(tables_dir, "phone"), "phone", root)
-    table = refresh_hourly(spark, root, "cell_hourly_users", _users(_grid(spark, tables_dir)))
-    return table.select("cell_id", F.col("hour").cast("int"), "users")
+    return users_view(refresh(spark, root, "cell_users", users_by_bucket(_grid(spark, tables_dir))))
 
 
 def stream_handovers(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Handover events of the phone trace, corrected as late samples arrive."""
     root = root or _stream_root(spark, tables_dir, "phone")
     land_stream(spark, _source(tables_dir, "phone"), "phone", root)
-    table = refresh_hourly(spark, root, "handovers", _handovers(_grid(spark, tables_dir)))
-    return table.select("entity_id", "sec", F.col("hour").cast("int"), "from_cell", "to_cell")
+    return handovers_view(refresh(spark, root, "handovers",
+                                  handovers_by_bucket(_grid(spark, tables_dir))))
 
 
 def stream_cell_hourly_handovers(spark: SparkSession, tables_dir: str,
@@ -163,7 +206,5 @@ def stream_cell_hourly_handovers(spark: SparkSession, tables_dir: str,
     """Handovers per cell left and hour of the phone trace, kept current."""
     root = root or _stream_root(spark, tables_dir, "phone")
     land_stream(spark, _source(tables_dir, "phone"), "phone", root)
-    grid = _grid(spark, tables_dir)
-    table = refresh_hourly(spark, root, "cell_hourly_handovers",
-                           lambda s: mob.cell_hourly_handovers(_handovers(grid)(s)))
-    return table.select("cell_id", F.col("hour").cast("int"), "handovers")
+    return hourly_handovers_view(refresh(spark, root, "handovers",
+                                         handovers_by_bucket(_grid(spark, tables_dir))))

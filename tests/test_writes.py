@@ -87,19 +87,17 @@ def test_stream_with_late_files_and_restart(spark, data_root, tmp_path):
     arrive("batch1", numbered.where(F.col("_n") % 5 != 0))
     from cellflow.plans import inputs as io
     grid = io.grid(spark, sf)
-    users = streams._users(grid)
-    hand = streams._handovers(grid)
+    users = streams.users_by_bucket(grid)
+    hand = streams.handovers_by_bucket(grid)
     streams.land_stream(spark, source, "phone", root)
-    streams.refresh_hourly(spark, root, "users", users)
-    streams.refresh_hourly(spark, root, "handovers", hand)
+    streams.refresh(spark, root, "users", users)
+    streams.refresh(spark, root, "handovers", hand)
     arrive("batch2", numbered.where(F.col("_n") % 5 == 0))
     for _ in range(2):
         streams.land_stream(spark, source, "phone", root)
-        got_users = streams.refresh_hourly(spark, root, "users", users)
-        got_hand = streams.refresh_hourly(spark, root, "handovers", hand)
+        got_users = streams.users_view(streams.refresh(spark, root, "users", users))
+        got_hand = streams.handovers_view(streams.refresh(spark, root, "handovers", hand))
     assert streams.landed_samples(spark, root).count() == jobs.read_trace(
         spark, sf, "phone", None).count()
-    assert _bag(got_users.select("cell_id", F.col("hour").cast("int"), "users")) == _bag(
-        jobs.cell_hourly_users(spark, sf))
-    assert _bag(got_hand.select("entity_id", "sec", F.col("hour").cast("int"), "from_cell",
-                                "to_cell")) == _bag(jobs.detect_handovers(spark, sf, "phone", None))
+    assert _bag(got_users) == _bag(jobs.cell_hourly_users(spark, sf))
+    assert _bag(got_hand) == _bag(jobs.detect_handovers(spark, sf, "phone", None))
