@@ -55,7 +55,12 @@ def work_dir(spark: SparkSession) -> str:
     return path
 
 
+# Version of the layout of written tables. Restartable jobs resume from what
+# an earlier run left in their folder, so a change of layout takes new folders.
+STORE_LAYOUT = "3"
+
+
 def output_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
     """A stable output folder for one job over one folder of input tables."""
     tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
-    return f"{work_dir(spark)}/cellflow/{tag}/{name}"
+    return f"{work_dir(spark)}/cellflow/layout-{STORE_LAYOUT}/{tag}/{name}"
