@@ -71,7 +71,9 @@ def trace_landing(spark: SparkSession, tables_dir: str, path: str | None = None,
         bad = (checked.where(F.col("reason").isNotNull())
                .select(*tr.REJECT_COLUMNS, F.lit(d).alias("dataset")))
         _overwrite_partitions(bad, quarantine_path, ["dataset"])
-        _overwrite_partitions(good.repartition("hour"), path, ["dataset", "hour"])
+        # Each task writes one file per hour it holds; no hour is funnelled
+        # through a single task, whatever its volume.
+        _overwrite_partitions(good.sortWithinPartitions("hour"), path, ["dataset", "hour"])
     return read_landed(spark, path)
 
 
