@@ -9,10 +9,10 @@ one entity and day at most 86,400, whatever the trace volume.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellflow.session import work_dir
+from cellflow.operators.components import connected_components
 
 HANDOVER_COLUMNS = ["entity_id", "sec", "hour", "from_cell", "to_cell"]
 
@@ -98,45 +98,14 @@ def flatten_trajectories(trajs: DataFrame) -> DataFrame:
                         F.col("c.cell_id").alias("cell_id"), F.col("c.dist_m").alias("dist_m"))
 
 
-def handover_components(spark: SparkSession, handovers: DataFrame,
-                        max_iterations: int = 100) -> DataFrame:
+def handover_components(handovers: DataFrame) -> DataFrame:
     """Connected components of the undirected handover graph between cells.
 
-    Labels start as the cell id and repeatedly take the smallest label among
-    a vertex and its neighbours, then jump to the label's own label, until
-    no label changes. Each round is checkpointed to the session's shared
-    checkpoint folder, so lineage stays short and a lost executor recomputes
-    one round at most. Returns ``cell_id, component, size`` where the
-    component is its smallest cell id.
+    Returns ``cell_id, component, size`` where the component is its smallest
+    cell id.
     """
-    work_dir(spark)
-    pairs = handovers.select("from_cell", "to_cell").distinct()
-    edges = (pairs.select(F.col("from_cell").alias("src"), F.col("to_cell").alias("dst"))
-             .unionByName(pairs.select(F.col("to_cell").alias("src"),
-                                       F.col("from_cell").alias("dst")))
-             .distinct().checkpoint())
-    labels = edges.select(F.col("src").alias("cell_id"), F.col("src").alias("label")) \
-        .distinct().checkpoint()
-    for _ in range(max_iterations):
-        via_edges = (edges.join(labels.withColumnRenamed("cell_id", "dst")
-                                .withColumnRenamed("label", "nlabel"), "dst")
-                     .groupBy(F.col("src").alias("cell_id")).agg(F.min("nlabel").alias("nmin")))
-        step = (labels.join(via_edges, "cell_id", "left")
-                .select("cell_id", F.least("label", F.coalesce("nmin", "label")).alias("label")))
-        # Pointer jumping: take the label of the vertex named by the label.
-        jumped = (step.alias("a")
-                  .join(step.alias("b"), F.col("a.label") == F.col("b.cell_id"), "left")
-                  .select(F.col("a.cell_id").alias("cell_id"),
-                          F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
-                          .alias("label"))
-                  .checkpoint())
-        changed = (jumped.alias("n").join(labels.alias("o"), "cell_id")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("handover components did not converge")
-    sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
-    return (labels.join(sizes, "label")
-            .select("cell_id", F.col("label").alias("component"), "size"))
+    labels = (connected_components(handovers.select(F.col("from_cell").alias("src"),
+                                                    F.col("to_cell").alias("dst")))
+              .withColumnRenamed("vertex", "cell_id"))
+    sizes = labels.groupBy("component").agg(F.count("*").alias("size"))
+    return labels.join(sizes, "component").select("cell_id", "component", "size")

@@ -346,7 +346,7 @@ def cell_handover_balance(spark: SparkSession, tables_dir: str, dataset: str = "
 def handover_cell_components(spark: SparkSession, tables_dir: str,
                              dataset: str = "phone") -> DataFrame:
     """Clusters of cells connected by handovers."""
-    return mob.handover_components(spark, detect_handovers(spark, tables_dir, dataset, None))
+    return mob.handover_components(detect_handovers(spark, tables_dir, dataset, None))
 
 
 def dataset_cell_hourly_handovers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -65,7 +65,7 @@ def test_components_match_union_find(spark):
     edges = [("a", "b"), ("b", "c"), ("d", "e"), ("f", "f2"), ("c", "a"), ("g", "h"), ("h", "d")]
     hand = spark.createDataFrame([(f, t) for f, t in edges], "from_cell string, to_cell string")
     got = {r["cell_id"]: (r["component"], r["size"])
-           for r in mob.handover_components(spark, hand).collect()}
+           for r in mob.handover_components(hand).collect()}
     parent = {}
 
     def find(x):
