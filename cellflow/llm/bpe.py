@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 LEAF_BYTES = 24
-CACHED_WORDS = 600_000
+CACHED_WORDS = 400_000
 CACHED_LENGTH = 64
 
 PIECE = regex.compile(PATTERN)
@@ -44,7 +44,11 @@ class Encoder:
         self.tokens = [b""] * (max(self.ranks.values()) + 1)
         for token, rank in self.ranks.items():
             self.tokens[rank] = token
-        self.stable = lru_cache(1 << 18)(self._stable)
+        self.stable = lru_cache(1 << 19)(self._stable)
+        self.longest: dict[bytes, int] = {}
+        for token in self.ranks:
+            start = token[:3]
+            self.longest[start] = max(self.longest.get(start, 0), len(token))
 
     def merge(self, data: bytes) -> list[int]:
         """Merge the lowest-ranked neighbours, leftmost first, until none has a rank."""
@@ -71,7 +75,7 @@ class Encoder:
         """
         path: list[int] = []
         dead = set()
-        at, size = 0, len(data)
+        at, size = 0, self._reach(data, 0)
         while at < len(data):
             while size:
                 token = self.ranks.get(data[at:at + size])
@@ -82,7 +86,7 @@ class Encoder:
             if size:
                 path.append(token)
                 at += size
-                size = len(data) - at
+                size = self._reach(data, at)
             else:
                 dead.add(at)
                 size = len(self.tokens[path.pop()])
@@ -90,6 +94,10 @@ class Encoder:
                 size -= 1
         return path
 
+    def _reach(self, data: bytes, at: int) -> int:
+        """No token that fits here is longer than this."""
+        return min(len(data) - at, max(self.longest.get(data[at:at + 3], 0), 2))
+
     def _stable(self, left: int, right: int) -> bool:
         """Whether two neighbouring tokens stay as they are when encoded together."""
         return self.merge(self.tokens[left] + self.tokens[right]) == [left, right]
@@ -127,12 +135,21 @@ class WordIds(dict):
     def __init__(self, encoder: Encoder, before: str):
         super().__init__()
         self.encoder, self.before = encoder, before
+        self.pieces: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        ids: list[int] = []
+        # Words often differ only in the signs behind them, so their pieces are kept too.
+        parts = []
         for piece in PIECE.findall(self.before + word):
-            ids += self.encoder.encode(piece.encode())
-        coded = np.array(ids, "<i4").tobytes()
+            ids = self.pieces.get(piece)
+            if ids is None:
+                ids = np.array(self.encoder.encode(piece.encode()), "<i4").tobytes()
+                if len(piece) <= CACHED_LENGTH:
+                    if len(self.pieces) >= CACHED_WORDS:
+                        self.pieces.clear()
+                    self.pieces[piece] = ids
+            parts.append(ids)
+        coded = b"".join(parts)
         if len(word) <= CACHED_LENGTH:
             if len(self) >= CACHED_WORDS:
                 self.clear()
