@@ -106,8 +106,9 @@ def train(docs: DataFrame) -> tuple[LogisticRegressionModel, list[str], float]:
     notices = (templates.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(15))))
                .withColumn("cut", cut).select(label.cast("double").alias("label"), padded.alias("words"),
                                               F.lit(False).alias("held")))
-    examples = _features(notices.unionByName(others)).cache()
-    model = LogisticRegression(maxIter=40, regParam=1e-4, family="multinomial").fit(examples.where("not held"))
+    # A few thousand short rows: two tasks take less time than many.
+    examples = _features(notices.unionByName(others)).repartition(2).cache()
+    model = LogisticRegression(maxIter=20, regParam=1e-4, family="multinomial").fit(examples.where("not held"))
     surest = model.transform(examples.where("held")).select(
         (1 - vector_to_array("probability")[0]).alias("p"))
     bound = surest.agg(F.percentile_approx("p", 1 - FALSE_SHARE, 10_000)).first()[0]
