@@ -30,8 +30,8 @@ WIDTH = 5
 PERCENT = 85
 PERMUTATIONS, BANDS, ROWS = 63, 25, 5
 # Signature bits that may differ: pairs at the threshold differ in 9 of 125, and
-# in over 28 about once in a hundred million.
-MAX_BITS = 28
+# in over 25 about once in a million.
+MAX_BITS = 25
 
 _U = np.uint64
 _FACTORS = np.random.default_rng(77003).integers(0, 2**62, PERMUTATIONS, dtype=_U) * _U(2) + _U(1)
@@ -132,15 +132,17 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     rows = signed.select("doc_id", "text_key", "n_shingles", "class")
 
     classes = (signed.where("class is not null").groupBy("class")
-               .agg(F.count("*").alias("copies"), F.first("n_shingles").alias("n"),
-                    F.first("bands").alias("bands"), F.first("bits").alias("bits")))
-    buckets = scratch.save(classes.select(
-        "class", "copies", "n", F.col("bits")[0].alias("b0"), F.col("bits")[1].alias("b1"),
-        F.explode("bands").alias("bucket")), "buckets")
-    centres = (buckets.groupBy("bucket").agg(F.count("*").alias("size"),
-                                             F.max(F.struct("copies", "class")).alias("top"))
-               .where("size > 1").select("bucket", F.col("top.class").alias("dst")))
-    shared = scratch.save(buckets.join(centres, "bucket"), "shared")
+               .agg(F.first("n_shingles").alias("n"), F.first("bands").alias("bands"), F.first("bits").alias("bits")))
+    buckets = scratch.save(classes.select("class", F.explode("bands").alias("bucket")), "buckets")
+    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    members = scratch.save(buckets.join(sizes, "bucket"), "members")
+    # What the edited copies of a text have most in common is the text itself: it
+    # shares the most and largest buckets, and makes the best centre.
+    weights = members.groupBy("class").agg(F.sum("size").alias("weight"))
+    weighed = scratch.save(members.join(weights, "class").select("bucket", "class", "weight"), "weighed")
+    centres = (weighed.groupBy("bucket").agg(F.max(F.struct("weight", "class")).alias("top"))
+               .select("bucket", F.col("top.class").alias("dst")))
+    shared = scratch.save(weighed.join(centres, "bucket"), "shared")
     stars = scratch.save(shared.where("class <> dst")
                          .select(F.col("class").alias("src"), "dst").distinct(), "stars")
 
@@ -159,12 +161,15 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
               .withColumn("component", F.coalesce("component", "class")))
     apart = (placed.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b"))
              .where("a <> b").select("bucket"))
-    placed = scratch.save(placed.join(apart, "bucket"), "apart")
+    described = classes.select("class", "n", "bands", F.col("bits")[0].alias("b0"), F.col("bits")[1].alias("b1"))
+    placed = scratch.save(placed.join(apart, "bucket").select("bucket", "class", "component")
+                          .join(described, "class"), "apart")
     a, b = placed.alias("a"), placed.alias("b")
     close = F.expr(f"""
         a.component < b.component
         and 100 * least(a.n, b.n) >= {PERCENT} * greatest(a.n, b.n)
-        and bit_count(a.b0 ^ b.b0) + bit_count(a.b1 ^ b.b1) <= {MAX_BITS}""")
+        and bit_count(a.b0 ^ b.b0) + bit_count(a.b1 ^ b.b1) <= {MAX_BITS}
+        and array_intersect(a.bands, b.bands)[0] = a.bucket""")
     pairs = (a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & close)
              .select(F.col("a.class").alias("src"), F.col("b.class").alias("dst")).distinct())
     more = scratch.save(_confirmed(pairs, sets), "more_links")
