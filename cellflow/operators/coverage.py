@@ -20,12 +20,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellflow import params
 from cellflow.functions.geo import unit_lat_lon
+from cellflow.session import work_dir
 
 # Grid levels: tile edge as a multiple of the finest tile; the last level is
 # one tile for the whole sphere.
@@ -136,12 +136,11 @@ class CellGrid:
                  radius_m: float = params.EARTH_RADIUS_M):
         self.tile_deg = tile_deg
         self.radius_m = radius_m
-        # The tiles are bounded by the catalog, not by the traces. Keeping
-        # them persisted lets every join of this grid, and later grids over
-        # the same cells, reuse them instead of re-reading and re-tiling the
-        # catalog; a lost executor recomputes its blocks from lineage.
-        self.tiles = cell_tiles(cells, tile_deg, max_tiles_per_cell, radius_m).persist(
-            StorageLevel.MEMORY_AND_DISK)
+        # The tiles are bounded by the catalog, not by the traces. Checkpointed,
+        # they are worked out once for all joins of this grid, and a later grid
+        # sees the catalog as it is by then.
+        work_dir(cells.sparkSession)
+        self.tiles = cell_tiles(cells, tile_deg, max_tiles_per_cell, radius_m).checkpoint()
         counts = {r["level"]: r["n"] for r in
                   self.tiles.groupBy("level").agg(F.count("*").alias("n")).collect()}
         self.levels = sorted(counts)
@@ -149,10 +148,6 @@ class CellGrid:
         self.broadcast = self.n_tiles * _TILE_ROW_BYTES <= broadcast_max_bytes
         self._side = self._hinted(self.tiles)
 
-    def release(self) -> None:
-        """Drop the persisted tiles."""
-        self.tiles.unpersist()
-
     def _hinted(self, tiles: DataFrame) -> DataFrame:
         return F.broadcast(tiles) if self.broadcast else tiles
 

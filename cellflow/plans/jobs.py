@@ -259,7 +259,8 @@ def hourly_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     for d in params.DATASETS:
         s = io.samples(spark, tables_dir, d, None)
         entities = s.groupBy("hour").agg(F.count_distinct("entity_id").alias("entities"))
-        attached = (cov.nearest_cells(g.pairs(s)).groupBy("hour")
+        # Any covering cell will do, so the pairs need no ranking.
+        attached = (g.pairs(s).groupBy("hour")
                     .agg(F.count_distinct("entity_id").alias("attached")))
         parts.append(entities.join(attached, "hour", "left").select(
             F.lit(d).alias("dataset"), "hour", "entities",

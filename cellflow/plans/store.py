@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from cellflow import params
@@ -93,8 +94,18 @@ def _tag(df: DataFrame, dataset: str, hour, radio: str | None, metric: str) -> D
                      F.lit(radio).cast("string").alias("radio"), F.lit(metric).alias("metric"))
 
 
-def read_layers(spark: SparkSession, path: str) -> DataFrame:
-    df = spark.read.parquet(path)
+def _replace_layer(rows: DataFrame, path: str, dataset: str, hour: int, radio: str | None,
+                   metric: str) -> None:
+    """Replace the folder of one layer, also when the layer has no rows any more."""
+    values = (dataset, hour, radio or "__HIVE_DEFAULT_PARTITION__", metric)
+    folder = "/".join([path, *(f"{k}={v}" for k, v in zip(LAYER_PARTITIONS, values))])
+    (rows.drop(*LAYER_PARTITIONS).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").parquet(folder))
+
+
+def read_layers(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The stored layers; a ``schema`` lets a store without any row be read."""
+    df = (spark.read.schema(schema) if schema else spark.read).parquet(path)
     return df.select(*lay.LAYER_COLUMNS, F.col("dataset").cast("string"),
                      F.col("hour").cast("int"), F.col("radio").cast("string"),
                      F.col("metric").cast("string"))
@@ -116,8 +127,8 @@ def map_layer(spark: SparkSession, tables_dir: str, path: str | None = None, dat
     path = path or output_dir(spark, tables_dir, "layers")
     rows = _tag(jobs.layer(spark, tables_dir, dataset, hour, radio, metric),
                 dataset, hour, radio, metric)
-    _overwrite_partitions(rows, path, LAYER_PARTITIONS)
-    stored = read_layers(spark, path)
+    _replace_layer(rows, path, dataset, hour, radio, metric)
+    stored = read_layers(spark, path, rows.schema)
     keep = ((F.col("dataset") == dataset) & (F.col("hour") == hour) & (F.col("metric") == metric)
             & (F.col("radio").isNull() if radio is None else F.col("radio") == radio))
     return stored.where(keep)

@@ -61,6 +61,11 @@ STORE_LAYOUT = "3"
 
 
 def output_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
-    """A stable output folder for one job over one folder of input tables."""
-    tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    """A stable output folder for one job over one folder of input tables.
+
+    A URI names the same folder from every working directory; a plain path is
+    made absolute first.
+    """
+    place = tables_dir.rstrip("/") if ":/" in tables_dir else os.path.abspath(tables_dir)
+    tag = hashlib.sha1(place.encode()).hexdigest()[:12]
     return f"{work_dir(spark)}/cellflow/layout-{STORE_LAYOUT}/{tag}/{name}"

@@ -4,6 +4,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from cellflow.operators import coverage as cov
 from cellflow.operators import mobility as mob
@@ -128,3 +129,23 @@ def test_plans_avoid_cartesian_products_and_python(spark, data_root):
         assert "Python" not in plan and "ArrowEval" not in plan
     plan = jobs.nearest_cells(spark, sf)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_active_users_match_ranked_attachments(spark, data_root):
+    sf = f"{data_root}/sf0.001"
+    got = {r["hour"]: r["attached"] for r in jobs.hourly_active_users(spark, sf)
+           .where("dataset = 'phone' and attached > 0").collect()}
+    want = {r["hour"]: r["n"] for r in jobs.nearest_cells(spark, sf, "phone", None)
+            .selectExpr("floor(sec / 3600) as hour", "entity_id").groupBy("hour")
+            .agg(F.count_distinct("entity_id").alias("n")).collect()}
+    assert got == want
+
+
+def test_grids_see_a_changed_catalog(spark, tmp_path):
+    path, tiles = str(tmp_path / "cells"), []
+    for n in (1, 2):
+        spark.createDataFrame([(i, str(i), 22.6, 114.0, 500.0, "GSM") for i in range(n)],
+                              "cell_seq long, cell_id string, lat double, lon double, "
+                              "range_m double, radio string").write.mode("overwrite").parquet(path)
+        tiles.append(cov.CellGrid(spark.read.parquet(path)).n_tiles)
+    assert tiles[1] == 2 * tiles[0]

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellflow.plans import jobs, store
+from cellflow.session import output_dir
 from cellflow.sources import traces as tr
 from cellflow.streaming import pipelines as streams
 
@@ -101,3 +102,20 @@ def test_stream_with_late_files_and_restart(spark, data_root, tmp_path):
         spark, sf, "phone", None).count()
     assert _bag(got_users) == _bag(jobs.cell_hourly_users(spark, sf))
     assert _bag(got_hand) == _bag(jobs.detect_handovers(spark, sf, "phone", None))
+
+
+def test_a_layer_can_become_empty_or_start_so(spark, data_root, tmp_path):
+    sf, path = f"{data_root}/sf0.001", str(tmp_path / "layers")
+    store._replace_layer(store.map_layer(spark, sf, path, "phone", 8, None, "cells").limit(0), path,
+                         "bus", 3, None, "cells")
+    assert store.read_layers(spark, path).where("dataset = 'bus'").count() == 0
+    rows = store.map_layer(spark, sf, path, "phone", 8, None, "cells")
+    assert rows.count() > 0
+    store._replace_layer(spark.createDataFrame([], rows.schema), path, "phone", 8, None, "cells")
+    assert store.read_layers(spark, path, rows.schema).count() == 0
+
+
+def test_a_uri_names_one_folder_from_any_directory(spark, tmp_path, monkeypatch):
+    found = output_dir(spark, "s3a://bucket/tables/", "x")
+    monkeypatch.chdir(tmp_path)
+    assert output_dir(spark, "s3a://bucket/tables", "x") == found
