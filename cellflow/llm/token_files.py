@@ -8,6 +8,7 @@ stripes in parallel, and a search for some documents skips the others.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from functools import lru_cache
 
@@ -23,6 +24,8 @@ from cellflow.llm.scratch import Scratch
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 CACHED_WORDS = 500_000
+# Letters, then ASCII signs other than the apostrophe: the tokenizer always parts these.
+SIGNS_BEHIND = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]+)")
 ORC_OPTIONS = {
     "compression": "zstd",
     "orc.bloom.filter.columns": "doc_id",
@@ -43,14 +46,18 @@ def _worker_state(tokenizer: str) -> tuple:
 
 
 def _encode_words(words: set[str], tokenizer, known: dict[str, bytes]) -> None:
-    new = [w for w in words if w not in known]
-    if len(known) + len(new) > CACHED_WORDS:
+    """Add the words' ids to ``known``; letters and the signs behind them are encoded apart."""
+    if len(known) + len(words) > CACHED_WORDS:
         known.clear()
-        new = list(words)
+    split = {w: m.groups() for w in words if w not in known and (m := SIGNS_BEHIND.fullmatch(w))}
+    parts = {part for pair in split.values() for part in pair} | {w for w in words if w not in split}
+    new = [w for w in parts if w not in known]
     for at in range(0, len(new), 10_000):
         part = new[at:at + 10_000]
         for word, coded in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)):
             known[word] = np.array(coded.ids, "<i4").tobytes()
+    for word, (letters, signs) in split.items():
+        known[word] = known[letters] + known[signs]
 
 
 def with_token_ids(docs: DataFrame, tokenizer_path: str | None = None,
