@@ -9,13 +9,15 @@ sets, and linked documents form groups.
 
 Large groups never expand into all their pairs. Documents with equal sets are
 one class. In each band's bucket, every class is first compared with one
-centre only. What that connects is settled; after that only classes of one
-bucket that are still apart, and whose signatures are close, are compared.
+centre only. What that connects is settled. In buckets that still hold several
+groups, the classes outside the largest group are compared with all others in
+blocks of bounded size, and a block returns only links that connect groups.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -29,9 +31,8 @@ from cellflow.operators.components import connected_components
 WIDTH = 5
 PERCENT = 85
 PERMUTATIONS, BANDS, ROWS = 63, 25, 5
-# Signature bits that may differ: pairs at the threshold differ in 9 of 125, and
-# in over 25 about once in a million.
-MAX_BITS = 25
+# Most classes and, about, most shingles on each side of a comparison of two blocks.
+BLOCK_CLASSES, BLOCK_SHINGLES = 256, 1 << 20
 
 _U = np.uint64
 _FACTORS = np.random.default_rng(77003).integers(0, 2**62, PERMUTATIONS, dtype=_U) * _U(2) + _U(1)
@@ -59,8 +60,8 @@ def _class_of(shingles: np.ndarray) -> int:
     return int(mix(np.array([mix(shingles).sum(dtype=_U)])).view(np.int64)[0])
 
 
-def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket keys of each non-empty set's bands, and its signature's lowest bits as two longs."""
+def band_keys(sets: list[np.ndarray]) -> np.ndarray:
+    """One row per non-empty set: the bucket key of each band of its signature."""
     flat = np.concatenate(sets)
     starts = np.cumsum([0, *map(len, sets[:-1])])
     values = np.empty((len(sets), 2 * PERMUTATIONS), _U)
@@ -73,9 +74,7 @@ def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     keys = np.broadcast_to(np.arange(BANDS, dtype=_U), rows.shape[:2]).copy()
     for k in range(ROWS):
         keys = mix(keys * _U(0x9E3779B97F4A7C15) + rows[:, :, k])
-    bits = np.zeros((len(sets), 128), np.uint8)
-    bits[:, :BANDS * ROWS] = values & _U(1)
-    return keys.view(np.int64), np.packbits(bits, axis=1).view(np.int64)
+    return keys.view(np.int64)
 
 
 def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -87,11 +86,11 @@ def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             part["n_shingles"] = [len(s) for s in sets]
             part["class"] = pd.array([_class_of(s) if len(s) else None for s in sets], "Int64")
             full = [i for i, s in enumerate(sets) if len(s)]
-            bands, bits = [None] * len(sets), [None] * len(sets)
+            bands = [None] * len(sets)
             if full:
-                for i, own_keys, own_bits in zip(full, *signatures([sets[i] for i in full])):
-                    bands[i], bits[i] = own_keys, own_bits
-            part["bands"], part["bits"] = pd.Series(bands, dtype=object), pd.Series(bits, dtype=object)
+                for i, keys in zip(full, band_keys([sets[i] for i in full])):
+                    bands[i] = keys
+            part["bands"] = pd.Series(bands, dtype=object)
             yield part
 
 
@@ -114,6 +113,79 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .where(100 * F.col("n") >= PERCENT * (F.col("sizes") - F.col("n"))).select("src", "dst"))
 
 
+def joining_links(classes: list[int], groups: list[int], sets: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Links between similar sets that join all groups which any link joins.
+
+    Sets of the largest group are not compared with each other. There are
+    fewer links than groups, however many pairs are similar.
+    """
+    label = np.unique(groups, return_inverse=True)[1]
+    largest = np.bincount(label).argmax()
+    sizes = np.array([len(s) for s in sets])
+    starts = np.cumsum([0, *sizes[:-1]])
+    shingles, flat = np.unique(np.concatenate(sets), return_inverse=True)
+    links = []
+    for i in np.flatnonzero(label != largest):
+        own = np.zeros(len(shingles), np.int32)
+        own[flat[starts[i]:starts[i] + sizes[i]]] = 1
+        common = np.add.reduceat(own[flat], starts)
+        similar = 100 * common >= PERCENT * (sizes + sizes[i] - common)
+        for j in np.flatnonzero(similar & (label != label[i])):
+            if label[j] != label[i]:
+                links.append((classes[i], classes[j]))
+                label[label == label[j]] = label[i]
+        if (label == label[0]).all():
+            break
+    return links
+
+
+def _join_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The joining links of each run of rows with the same (bucket, low, high)."""
+    def rows():
+        for batch in batches:
+            yield from batch.itertuples(index=False, name=None)
+
+    for _, run in groupby(rows(), key=lambda row: row[:3]):
+        links = joining_links(*map(list, zip(*(row[3:] for row in run))))
+        if links:
+            yield pd.DataFrame(links, columns=["src", "dst"])
+
+
+def _links_between_groups(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links that join the groups (``component``) which still share a bucket.
+
+    In a bucket, blocks of the largest group have the highest numbers. They
+    meet only the blocks of other groups, which also meet each other.
+    """
+    groups = members.groupBy("bucket", "component").agg(
+        F.count("*").alias("members"), F.sum("n").alias("shingles"), F.expr("bit_xor(xxhash64(class))").alias("mark"))
+    buckets = groups.groupBy("bucket").agg(
+        F.max(F.struct("members", "component", "shingles")).alias("main"), F.count("*").alias("groups"),
+        F.sum("members").alias("members"), F.sum("shingles").alias("shingles"),
+        F.expr("bit_xor(mark)").alias("mark")).where("groups > 1")
+    # Similar texts share several buckets, often with the same members; one of those will do.
+    buckets = buckets.groupBy("members", "shingles", "mark").agg(
+        F.min(F.struct("bucket", "main")).alias("b")).select("b.*", "members", "shingles")
+
+    def blocks(classes: str, shingles: str) -> str:
+        return f"cast(ceil(greatest(({classes}) / {BLOCK_CLASSES}, ({shingles}) / {BLOCK_SHINGLES})) as int)"
+
+    placed = (members.join(buckets.select(
+        "bucket", F.col("main.component").alias("main"),
+        F.expr(blocks("main.members", "main.shingles")).alias("main_blocks"),
+        F.expr(blocks("members - main.members", "shingles - main.shingles")).alias("other_blocks")), "bucket")
+        .withColumn("own", F.expr("""if(component = main, other_blocks + pmod(xxhash64(class), main_blocks),
+                                        pmod(xxhash64(class), other_blocks))"""))
+        .withColumn("other", F.explode(F.expr(
+            "sequence(0, if(component = main, 0, main_blocks) + other_blocks - 1)")))
+        .where("own <> other"))
+    return (placed.select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+                          "class", "component")
+            .join(sets, "class").select("bucket", "low", "high", "class", "component", "shingles")
+            .repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
+            .mapInPandas(_join_blocks, "src long, dst long").distinct())
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """Group the documents that near-duplicate links connect.
 
@@ -127,19 +199,18 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     scratch = Scratch(docs.sparkSession)
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     signed = scratch.save(texts.mapInPandas(
-        _sign, "doc_id long, text_key long, n_shingles long, class long, bands array<long>, "
-               "bits array<long>"), "signed")
+        _sign, "doc_id long, text_key long, n_shingles long, class long, bands array<long>"), "signed")
     rows = signed.select("doc_id", "text_key", "n_shingles", "class")
 
     classes = (signed.where("class is not null").groupBy("class")
-               .agg(F.first("n_shingles").alias("n"), F.first("bands").alias("bands"), F.first("bits").alias("bits")))
-    buckets = scratch.save(classes.select("class", F.explode("bands").alias("bucket")), "buckets")
+               .agg(F.first("n_shingles").alias("n"), F.first("bands").alias("bands")))
+    buckets = scratch.save(classes.select("class", "n", F.explode("bands").alias("bucket")), "buckets")
     sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = scratch.save(buckets.join(sizes, "bucket"), "members")
     # What the edited copies of a text have most in common is the text itself: it
     # shares the most and largest buckets, and makes the best centre.
     weights = members.groupBy("class").agg(F.sum("size").alias("weight"))
-    weighed = scratch.save(members.join(weights, "class").select("bucket", "class", "weight"), "weighed")
+    weighed = scratch.save(members.join(weights, "class").select("bucket", "class", "n", "weight"), "weighed")
     centres = (weighed.groupBy("bucket").agg(F.max(F.struct("weight", "class")).alias("top"))
                .select("bucket", F.col("top.class").alias("dst")))
     shared = scratch.save(weighed.join(centres, "bucket"), "shared")
@@ -157,22 +228,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     links = scratch.save(_confirmed(stars, sets), "links")
     found = connected_components(links).withColumnRenamed("vertex", "class")
-    placed = (shared.join(found, "class", "left")
-              .withColumn("component", F.coalesce("component", "class")))
-    apart = (placed.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b"))
-             .where("a <> b").select("bucket"))
-    described = classes.select("class", "n", "bands", F.col("bits")[0].alias("b0"), F.col("bits")[1].alias("b1"))
-    placed = scratch.save(placed.join(apart, "bucket").select("bucket", "class", "component")
-                          .join(described, "class"), "apart")
-    a, b = placed.alias("a"), placed.alias("b")
-    close = F.expr(f"""
-        a.component < b.component
-        and 100 * least(a.n, b.n) >= {PERCENT} * greatest(a.n, b.n)
-        and bit_count(a.b0 ^ b.b0) + bit_count(a.b1 ^ b.b1) <= {MAX_BITS}
-        and array_intersect(a.bands, b.bands)[0] = a.bucket""")
-    pairs = (a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & close)
-             .select(F.col("a.class").alias("src"), F.col("b.class").alias("dst")).distinct())
-    more = scratch.save(_confirmed(pairs, sets), "more_links")
+    placed = scratch.save(shared.join(found, "class", "left").select(
+        "bucket", "class", "n", F.coalesce("component", "class").alias("component")), "placed")
+    more = scratch.save(_links_between_groups(placed, sets), "more_links")
     scratch.drop("sets")
 
     groups = scratch.save(connected_components(links.unionByName(more))

@@ -92,6 +92,29 @@ def test_near_duplicates_match_all_pairs(docs):
     assert kept.count() == sum(r["kept"] for r in got.values()) and kept.columns == docs.columns
 
 
+def test_edited_copies_without_their_original_match_all_pairs(spark, monkeypatch):
+    """Many copies of one text, most pairs near the threshold, over several blocks."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_CLASSES", 16)
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(120)]
+    texts = []
+    for i in range(160):
+        words = list(base)
+        for at in rng.sample(range(120), rng.choice((1, 2, 3, 4))):
+            words[at] = f"e{i}"
+        texts.append(" ".join(words))
+    sets = [{tuple(t.split()[k:k + 5]) for k in range(116)} for t in texts]
+    group = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 85 * len(a | b) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8)
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == group and 1 < len(set(group)) < 160
+
+
 def test_class_model_base_counts(docs):
     rows = class_model.class_model_scores(docs).collect()
     for r in rows:
