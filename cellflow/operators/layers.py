@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cellflow import params
 from cellflow.functions.geo import map_xy
+from cellflow.session import work_dir
 
 LAYER_COLUMNS = ["id", "lat", "lon", "x_px", "y_px", "value", "size", "color", "alpha"]
 
@@ -83,6 +84,10 @@ def totals_layer(totals: DataFrame, first_positions: DataFrame, dataset: str,
     """
     params.check_dataset(dataset)
     if size == "relative":
+        # One row per cell and scope; checkpointed, so that looking up the
+        # largest does not work the totals out again.
+        work_dir(totals.sparkSession)
+        totals = totals.checkpoint()
         if scope:
             peak = totals.groupBy(*scope).agg(F.max("total").alias("max_total"))
             scaled = totals.join(F.broadcast(peak), list(scope))

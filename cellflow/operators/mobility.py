@@ -52,6 +52,43 @@ def handover_pairs(handovers: DataFrame) -> DataFrame:
     return handovers.groupBy("from_cell", "to_cell", "hour").agg(F.count("*").alias("n"))
 
 
+def ping_pongs(handovers: DataFrame, limit: int = 300,
+               entity_keys: tuple[str, ...] = ("entity_id",)) -> DataFrame:
+    """Per (from_cell, to_cell, hour): events, and those soon undone by a return.
+
+    An event is a ping-pong if the user's next event leads back to the cell
+    just left at most ``limit`` seconds later. Rows without any are left out.
+    """
+    w = Window.partitionBy(*entity_keys).orderBy("sec")
+    back = ((F.lead("to_cell").over(w) == F.col("from_cell"))
+            & (F.lead("sec").over(w) - F.col("sec") <= limit))
+    return (handovers.select("from_cell", "to_cell", "hour", back.alias("back"))
+            .groupBy("from_cell", "to_cell", "hour")
+            .agg(F.count("*").alias("handovers"), F.count_if("back").alias("ping_pongs"))
+            .where("ping_pongs > 0"))
+
+
+def dwell_times(serving: DataFrame, entity_keys: tuple[str, ...] = ("entity_id",)) -> DataFrame:
+    """Per (cell_id, hour): how long users stay on a serving cell.
+
+    A stay runs from its first sampled time to the handover that ends it and
+    counts in the handover's hour. A user's last stay is open: it runs to the
+    last sampled time and counts in that hour, apart from the others.
+    """
+    user = Window.partitionBy(*entity_keys)
+    w = user.orderBy("sec")
+    begun = (serving.select(*entity_keys, "sec", "hour", "cell_id", F.lag("cell_id").over(w).alias("before"),
+                            F.max(F.struct("sec", "hour")).over(user).alias("last"))
+             .where("before is null or before <> cell_id"))
+    stays = begun.withColumn("next", F.lead(F.struct("sec", "hour")).over(w)).select(
+        "cell_id", F.coalesce("next", "last")["hour"].alias("hour"), F.col("next").isNull().alias("open"),
+        (F.coalesce("next", "last")["sec"] - F.col("sec")).alias("seconds"))
+    ended, still = F.when(~F.col("open"), F.col("seconds")), F.when(F.col("open"), F.col("seconds"))
+    return stays.groupBy("cell_id", "hour").agg(
+        F.count(ended).alias("stays"), F.avg(ended).alias("mean_sec"), F.median(ended).alias("median_sec"),
+        F.count(still).alias("open_stays"), F.avg(still).alias("open_mean_sec"))
+
+
 def entity_hourly_handovers(handovers: DataFrame) -> DataFrame:
     """Events and distinct cells left per (entity_id, hour)."""
     return (handovers.groupBy("entity_id", "hour")

@@ -231,11 +231,9 @@ def radio_hourly_users(spark: SparkSession, tables_dir: str, dataset: str = "pho
 
 def cell_hourly_load(spark: SparkSession, tables_dir: str, dataset: str = "phone") -> DataFrame:
     """Attachments, visits, users and handovers per cell and hour."""
-    g = io.grid(spark, tables_dir)
-    cvg = g.pairs(io.samples(spark, tables_dir, dataset, None))
-    att = cov.nearest_cells(cvg)
-    # The serving cell is the first attachment: taking it from the ranked
-    # attachments reuses their exchange instead of joining the pairs again.
+    # All four measures come from one table of attachments, worked out once.
+    # The serving cell is the first attachment.
+    att = io.attachments(spark, tables_dir, dataset, None).checkpoint()
     serving = att.where(F.col("rank") == 1)
     hand = mob.cell_hourly_handovers(mob.detect_handovers(serving))
     return load.cell_hourly_load(load.cell_hourly_attachments(att), load.cell_hourly_visits(att),
@@ -350,6 +348,29 @@ def handover_cell_components(spark: SparkSession, tables_dir: str,
     return mob.handover_components(detect_handovers(spark, tables_dir, dataset, None))
 
 
+def _whole_day_serving(spark: SparkSession, tables_dir: str,
+                       dataset: str) -> tuple[DataFrame, tuple[str, ...]]:
+    """All serving cells, and the columns that tell users apart: a truck's days are users of their own."""
+    if dataset == "truck":
+        return cov.serving_cell(_truck_coverage(spark, tables_dir), keys=_TRUCK_KEYS), ("entity_id", "day")
+    return io.serving(spark, tables_dir, dataset, None), ("entity_id",)
+
+
+def handover_ping_pong(spark: SparkSession, tables_dir: str, dataset: str = "phone",
+                       limit: int = 300) -> DataFrame:
+    """Handovers soon undone by a return to the cell just left, per cell pair and hour.
+
+    Many of them show two cells whose handover thresholds are set too close.
+    """
+    serving, users = _whole_day_serving(spark, tables_dir, dataset)
+    return mob.ping_pongs(mob.detect_handovers(serving, cross_hour=True, entity_keys=users), limit, users)
+
+
+def cell_dwell_times(spark: SparkSession, tables_dir: str, dataset: str = "phone") -> DataFrame:
+    """How long users stay on a cell before a handover: passing traffic against residents."""
+    return mob.dwell_times(*_whole_day_serving(spark, tables_dir, dataset))
+
+
 def dataset_cell_hourly_handovers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Handovers per cell left and hour for all four traces, tagged by dataset."""
     g = io.grid(spark, tables_dir)

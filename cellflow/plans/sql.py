@@ -316,6 +316,32 @@ SELECT * FROM first_pos WHERE cell_id IN (SELECT from_cell FROM hand)"""
 HANDOVER_PAIRS_SQL = _chain(hour=None) + """
 SELECT from_cell, to_cell, CAST(hour AS INTEGER) AS hour, count(*) AS n
 FROM hand GROUP BY from_cell, to_cell, hour"""
+HANDOVER_PING_PONG_SQL = _chain(hour=None) + """
+SELECT from_cell, to_cell, hour, count(*) AS handovers, count(*) FILTER (WHERE back) AS ping_pongs
+FROM (SELECT a.*, EXISTS (
+        SELECT 1 FROM hand_day b
+        WHERE b.entity_id = a.entity_id AND b.to_cell = a.from_cell AND b.sec <= a.sec + 300
+          AND b.sec = (SELECT min(c.sec) FROM hand_day c
+                       WHERE c.entity_id = a.entity_id AND c.sec > a.sec)) AS back
+      FROM hand_day a)
+GROUP BY from_cell, to_cell, hour HAVING count(*) FILTER (WHERE back) > 0"""
+CELL_DWELL_TIMES_SQL = _chain(hour=None) + """,
+runs AS (
+  SELECT *, sum(new) OVER (PARTITION BY entity_id ORDER BY sec) AS run FROM (
+    SELECT *, CAST(cell_id IS DISTINCT FROM lag(cell_id) OVER (PARTITION BY entity_id ORDER BY sec)
+                   AS INTEGER) AS new FROM serving)),
+stays AS (
+  SELECT entity_id, run, cell_id, min(sec) AS first_sec, max(sec) AS last_sec
+  FROM runs GROUP BY entity_id, run, cell_id),
+timed AS (
+  SELECT a.cell_id, coalesce(b.first_sec, a.last_sec) AS until, until - a.first_sec AS seconds,
+         b.run IS NULL AS is_open
+  FROM stays a LEFT JOIN stays b ON b.entity_id = a.entity_id AND b.run = a.run + 1)
+SELECT cell_id, CAST(until // 3600 AS INTEGER) AS hour,
+       count(*) FILTER (WHERE NOT is_open) AS stays, avg(seconds) FILTER (WHERE NOT is_open) AS mean_sec,
+       median(seconds) FILTER (WHERE NOT is_open) AS median_sec,
+       count(*) FILTER (WHERE is_open) AS open_stays, avg(seconds) FILTER (WHERE is_open) AS open_mean_sec
+FROM timed GROUP BY cell_id, until // 3600"""
 ENTITY_HOURLY_HANDOVERS_SQL = _chain(hour=None) + """
 SELECT entity_id, CAST(hour AS INTEGER) AS hour, count(*) AS handovers,
        count(DISTINCT from_cell) AS cells_left
@@ -392,6 +418,8 @@ QUERIES: dict[str, str] = {
     "cell_hourly_handovers": CELL_HOURLY_HANDOVERS_SQL,
     "cells_left_by_handover": CELLS_LEFT_BY_HANDOVER_SQL,
     "handover_pairs": HANDOVER_PAIRS_SQL,
+    "handover_ping_pong": HANDOVER_PING_PONG_SQL,
+    "cell_dwell_times": CELL_DWELL_TIMES_SQL,
     "entity_hourly_handovers": ENTITY_HOURLY_HANDOVERS_SQL,
     "cell_handover_balance": CELL_HANDOVER_BALANCE_SQL,
     "dataset_cell_hourly_handovers": DATASET_CELL_HOURLY_HANDOVERS_SQL,

@@ -1,9 +1,8 @@
 """Jobs that write tables: region extract, landed traces and stored map layers.
 
-Every write is safe to repeat. Partitioned tables are written with dynamic
-partition overwrite, so a rerun replaces exactly the partitions it produces
-and leaves the others alone; a job stopped half-way is completed by running
-it again, with no row lost or doubled.
+Every write is safe to repeat: a rerun replaces exactly the partitions that
+its parameters name and leaves the others alone. A job stopped half-way is
+completed by running it again, with no row lost or doubled.
 """
 
 from __future__ import annotations
@@ -54,34 +53,43 @@ def read_cell_extract(spark: SparkSession, tables_dir: str, path: str | None = N
 # ---------------------------------------------------------------- trace landing
 
 
+def _replace(df: DataFrame, folder: str, *partitions: str) -> None:
+    """Replace what ``folder`` holds, also when there are no rows any more."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(*partitions).parquet(folder))
+
+
+def _land_trace(spark: SparkSession, tables_dir: str, dataset: str, path: str,
+                quarantine_path: str) -> None:
+    checked = tr.validate_trace(io.raw_trace(spark, tables_dir, dataset), dataset)
+    _replace(checked.where(F.col("reason").isNotNull()).select(*tr.REJECT_COLUMNS),
+             f"{quarantine_path}/dataset={dataset}")
+    # Each task writes one file per hour it holds; no hour is funnelled
+    # through a single task, whatever its volume.
+    good = checked.where(F.col("reason").isNull()).select(*tr.SAMPLE_COLUMNS)
+    _replace(good.sortWithinPartitions("hour"), f"{path}/dataset={dataset}", "hour")
+
+
 def trace_landing(spark: SparkSession, tables_dir: str, path: str | None = None,
                   quarantine_path: str | None = None) -> DataFrame:
     """Land all four traces as one samples table stored by dataset and hour.
 
     Valid rows go to ``path`` partitioned by dataset and hour; rejects go to
     ``quarantine_path`` partitioned by dataset, with their reason. Each
-    dataset is one job that replaces only its own partitions, so rerunning
-    after a stop yields exactly the same rows. Returns the landed samples.
+    dataset is one job that replaces all its own partitions, so rerunning
+    after a stop yields exactly the same rows, and hours that a corrected
+    trace no longer has disappear. Returns the landed samples.
     """
     path = path or output_dir(spark, tables_dir, "samples")
     quarantine_path = quarantine_path or output_dir(spark, tables_dir, "sample_rejects")
     for d in params.DATASETS:
-        checked = tr.validate_trace(io.raw_trace(spark, tables_dir, d), d)
-        good = (checked.where(F.col("reason").isNull())
-                .select(F.lit(d).alias("dataset"), *tr.SAMPLE_COLUMNS))
-        bad = (checked.where(F.col("reason").isNotNull())
-               .select(*tr.REJECT_COLUMNS, F.lit(d).alias("dataset")))
-        _overwrite_partitions(bad, quarantine_path, ["dataset"])
-        # Each task writes one file per hour it holds; no hour is funnelled
-        # through a single task, whatever its volume.
-        _overwrite_partitions(good.sortWithinPartitions("hour"), path, ["dataset", "hour"])
+        _land_trace(spark, tables_dir, d, path, quarantine_path)
     return read_landed(spark, path)
 
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
-    df = spark.read.parquet(path)
-    return df.select(F.col("dataset").cast("string"), "entity_id",
-                     F.col("sec").cast("int"), F.col("hour").cast("int"), "lat", "lon")
+    return (spark.read.schema("entity_id string, sec int, lat double, lon double, dataset string, hour int")
+            .parquet(path).select("dataset", *tr.SAMPLE_COLUMNS))
 
 
 # ---------------------------------------------------------------- map layers
@@ -99,8 +107,7 @@ def _replace_layer(rows: DataFrame, path: str, dataset: str, hour: int, radio: s
     """Replace the folder of one layer, also when the layer has no rows any more."""
     values = (dataset, hour, radio or "__HIVE_DEFAULT_PARTITION__", metric)
     folder = "/".join([path, *(f"{k}={v}" for k, v in zip(LAYER_PARTITIONS, values))])
-    (rows.drop(*LAYER_PARTITIONS).write.mode("overwrite")
-     .option("partitionOverwriteMode", "static").parquet(folder))
+    _replace(rows.drop(*LAYER_PARTITIONS), folder)
 
 
 def read_layers(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -116,7 +123,9 @@ def map_layer(spark: SparkSession, tables_dir: str, path: str | None = None, dat
     """Build one layer and store it under its dataset, hour, radio and metric.
 
     An unknown dataset or metric raises before anything is written. Only the
-    one partition of these parameters is replaced. Returns the stored rows.
+    one partition of these parameters is replaced. Catalog lines and trace
+    rows that cannot be read go to ``<path>_rejects``, with their reason.
+    Returns the stored rows.
     """
     params.check_dataset(dataset)
     params.check_metric(metric)
@@ -124,7 +133,9 @@ def map_layer(spark: SparkSession, tables_dir: str, path: str | None = None, dat
         raise ValueError("a stored layer needs one hour")
     params.check_hour(hour)
     radio = params.normalize_radio(radio)
-    path = path or output_dir(spark, tables_dir, "layers")
+    path = (path or output_dir(spark, tables_dir, "layers")).rstrip("/")
+    _replace(jobs.catalog_rejects(spark, tables_dir), f"{path}_rejects/catalog")
+    _replace(jobs.trace_rejects(spark, tables_dir, dataset), f"{path}_rejects/traces/dataset={dataset}")
     rows = _tag(jobs.layer(spark, tables_dir, dataset, hour, radio, metric),
                 dataset, hour, radio, metric)
     _replace_layer(rows, path, dataset, hour, radio, metric)
@@ -134,22 +145,20 @@ def map_layer(spark: SparkSession, tables_dir: str, path: str | None = None, dat
     return stored.where(keep)
 
 
-def _all_hours_layer(spark: SparkSession, tables_dir: str, dataset: str,
-                     metric: str, grid: cov.CellGrid) -> DataFrame:
+def _all_hours_layer(metric: str, dataset: str, cells: DataFrame, samples: DataFrame,
+                     attachments: DataFrame) -> DataFrame:
     """One metric's layers for every hour at once, with an ``hour`` column."""
-    first = io.first_positions(spark, tables_dir)
+    first = cat.first_positions(cells)
     if metric == "cells":
         hours = F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour")
-        return lay.cells_layer(io.region_cells(spark, tables_dir)).select("*", hours)
-    s = io.samples(spark, tables_dir, dataset, None)
+        return lay.cells_layer(cells).select("*", hours)
     if metric == "positions":
-        return lay.positions_layer(s, dataset, extra=("hour",))
-    cvg = grid.pairs(s)
+        return lay.positions_layer(samples, dataset, extra=("hour",))
     if metric == "users":
-        hourly = load.cell_hourly_users(cov.nearest_cells(cvg))
+        hourly = load.cell_hourly_users(attachments)
         totals = hourly.select("cell_id", "hour", F.col("users").alias("total"))
         return lay.totals_layer(totals, first, dataset, scope=("hour",))
-    hand = mob.detect_handovers(cov.serving_cell(cvg))
+    hand = mob.detect_handovers(attachments.where("rank = 1"))
     if metric == "handovers":
         totals = mob.cell_hourly_handovers(hand).select(
             "cell_id", "hour", F.col("handovers").alias("total"))
@@ -162,25 +171,31 @@ def _all_hours_layer(spark: SparkSession, tables_dir: str, dataset: str,
 def layer_backfill(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Store every layer for all datasets, hours and metrics, with no radio.
 
-    Work is split into units of one dataset and metric, each computed for all
-    24 hours at once and written as one job. A progress table beside the
-    layers records finished units; a rerun skips them and redoes any unit
-    that was stopped, replacing the partitions it had begun to write.
-    Returns the stored layers.
+    Each trace is validated and attached to cells once; all its metrics come
+    from that. Rejected rows go to ``<path>_rejects``, valid samples to
+    ``<path>_samples``. Each metric is one job over all 24 hours. A progress
+    table beside the layers records finished ones; a rerun skips them and
+    redoes any that was stopped, replacing the partitions it had begun to
+    write. Returns the stored layers.
     """
-    path = path or output_dir(spark, tables_dir, "layer_backfill")
-    progress_path = f"{path.rstrip('/')}_progress"
+    path = (path or output_dir(spark, tables_dir, "layer_backfill")).rstrip("/")
+    progress_path = f"{path}_progress"
     try:
         done = {(r["dataset"], r["metric"]) for r in
                 spark.read.parquet(progress_path).select("dataset", "metric").distinct().collect()}
     except AnalysisException:
         done = set()
-    grid = io.grid(spark, tables_dir)
-    for d in params.DATASETS:
-        for m in params.METRICS:
-            if (d, m) in done:
-                continue
-            rows = _tag(_all_hours_layer(spark, tables_dir, d, m, grid), d, "hour", None, m)
+    todo = {d: [m for m in params.METRICS if (d, m) not in done] for d in params.DATASETS}
+    if any(todo.values()):
+        _replace(jobs.catalog_rejects(spark, tables_dir), f"{path}_rejects/catalog")
+        cells = io.region_cells(spark, tables_dir)
+        grid = cov.CellGrid(cells)
+    for d in (d for d in params.DATASETS if todo[d]):
+        _land_trace(spark, tables_dir, d, f"{path}_samples", f"{path}_rejects/traces")
+        samples = read_landed(spark, f"{path}_samples").where(F.col("dataset") == d).drop("dataset")
+        attachments = cov.nearest_cells(grid.pairs(samples)).checkpoint()
+        for m in todo[d]:
+            rows = _tag(_all_hours_layer(m, d, cells, samples, attachments), d, "hour", None, m)
             _overwrite_partitions(rows, path, LAYER_PARTITIONS)
             (spark.createDataFrame([(d, m)], "dataset string, metric string")
              .write.mode("append").parquet(progress_path))

@@ -57,7 +57,7 @@ def work_dir(spark: SparkSession) -> str:
 
 # Version of the layout of written tables. Restartable jobs resume from what
 # an earlier run left in their folder, so a change of layout takes new folders.
-STORE_LAYOUT = "3"
+STORE_LAYOUT = "4"
 
 
 def output_dir(spark: SparkSession, tables_dir: str, name: str) -> str:

@@ -109,28 +109,32 @@ def refresh(spark: SparkSession, root: str, name: str,
     ``compute`` maps the landed samples of some partitions to rows with
     ``hour`` and ``bucket`` columns. Partitions are replaced whole with
     dynamic partition overwrite; then the files seen are appended to a
-    progress table. Returns the stored table.
+    progress table. Each touched partition also gets one row that is not
+    ``present``, so that one without results any more is replaced too.
+    Returns the stored table, without those rows.
     """
     out, progress = f"{root}/{name}", f"{root}/_progress/{name}"
     files = _landed(spark, root).select(F.col("_metadata.file_path").alias("file"),
-                                        "hour", "bucket")
+                                        "hour", "bucket").distinct()
     try:
         new = files.join(spark.read.parquet(progress), "file", "left_anti")
     except AnalysisException:
         new = files
-    new = new.distinct().persist()
+    new = new.persist()
     # At most 24 x BUCKETS partition keys, a bounded list.
     touched = sorted(r["k"] for r in new.select(
         (F.col("hour") * BUCKETS + F.col("bucket")).alias("k")).distinct().collect())
     if touched:
         part = (F.col("hour") * BUCKETS + F.col("bucket")).isin(touched)
         rows = compute(_landed(spark, root).where(part).select(*tr.SAMPLE_COLUMNS))
+        marks = new.select("hour", "bucket", F.lit(False).alias("present")).distinct()
+        rows = rows.withColumn("present", F.lit(True)).unionByName(marks, allowMissingColumns=True)
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("hour", "bucket").parquet(out))
         new.select("file").distinct().write.mode("append").parquet(progress)
     new.unpersist()
     try:
-        return spark.read.parquet(out)
+        return spark.read.parquet(out).where("present").drop("present")
     except AnalysisException:
         return compute(landed_samples(spark, root).where(F.lit(False)))
 

@@ -4,6 +4,7 @@ import math
 
 import pytest
 
+from cellflow.operators import mobility as mob
 from cellflow.plans import jobs
 from tables import write_tables
 
@@ -80,6 +81,20 @@ def test_handovers_within_and_across_hours(spark, small):
                       ("0000000001", 32405, "101")]
 
 
+def test_ping_pongs_and_stays_of_known_users(spark):
+    serving = spark.createDataFrame(
+        [("u", sec, sec // 3600, cell) for sec, cell in
+         [(3000, "a"), (3100, "a"), (3500, "b"), (3700, "a"), (3800, "b"), (4200, "a"), (4300, "a")]]
+        + [("v", 50, 0, "a")], "entity_id string, sec int, hour int, cell_id string")
+    hand = mob.detect_handovers(serving, cross_hour=True)
+    # The return at 3700 undoes 3500, the one at 3800 undoes 3700; 4200 comes too late for 3800.
+    assert rows(mob.ping_pongs(hand), "from_cell", "to_cell", "hour", "handovers", "ping_pongs") == [
+        ("a", "b", 0, 1, 1), ("b", "a", 1, 2, 1)]
+    assert rows(mob.dwell_times(serving), "cell_id", "hour", "stays", "mean_sec", "open_stays",
+                "open_mean_sec") == [("a", 0, 1, 500.0, 1, 0.0), ("a", 1, 1, 100.0, 1, 100.0),
+                                     ("b", 1, 2, 300.0, 0, None)]
+
+
 def test_users_visits_and_attachments(spark, small):
     load = {(r["cell_id"], r["hour"]): r for r in jobs.cell_hourly_load(spark, small).collect()}
     for r in load.values():

@@ -7,10 +7,12 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from cellflow.operators import coverage as cov
 from cellflow.plans import jobs, store
 from cellflow.session import output_dir
 from cellflow.sources import traces as tr
 from cellflow.streaming import pipelines as streams
+from tables import PHONE, write_tables
 
 
 def _bag(df):
@@ -104,6 +106,44 @@ def test_stream_with_late_files_and_restart(spark, data_root, tmp_path):
     assert _bag(got_hand) == _bag(jobs.detect_handovers(spark, sf, "phone", None))
 
 
+def test_a_late_sample_removes_the_only_handover(spark, tmp_path):
+    """All samples are made up: a user moves to cell b, then proves to have been at a all along."""
+    schema = tr.TRACE_SCHEMAS["phone"]
+    source, root = str(tmp_path / "incoming"), str(tmp_path / "stream")
+    cells = spark.createDataFrame(
+        [(1, "a", 22.60, 114.00, 900.0, "LTE"), (2, "b", 22.60, 114.01, 900.0, "LTE")],
+        "cell_seq long, cell_id string, lat double, lon double, range_m double, radio string")
+    compute = streams.handovers_by_bucket(cov.CellGrid(cells))
+
+    def handovers_after(rows):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
+        streams.land_stream(spark, source, "phone", root)
+        return streams.handovers_view(streams.refresh(spark, root, "handovers", compute)).count()
+
+    assert handovers_after([("1", "08:00:00", 114.0, 22.6), ("1", "08:00:10", 114.0095, 22.6)]) == 1
+    assert handovers_after([("1", "08:00:10", 114.0, 22.6)]) == 0
+
+
+def test_landing_forgets_hours_that_a_corrected_trace_lost(spark, tmp_path):
+    first = write_tables(spark, str(tmp_path / "first"))
+    fixed = write_tables(spark, str(tmp_path / "fixed"), phone=PHONE[:1])
+    path, quarantine = str(tmp_path / "samples"), str(tmp_path / "rejects")
+    store.trace_landing(spark, first, path, quarantine)
+    phone = store.trace_landing(spark, fixed, path, quarantine).where("dataset = 'phone'")
+    assert phone.count() == 1
+    assert spark.read.schema("reason string, dataset string").parquet(quarantine).where(
+        "dataset = 'phone'").count() == 0
+
+
+def test_layer_jobs_keep_what_they_reject(spark, tmp_path):
+    tables, path = write_tables(spark, str(tmp_path / "tables")), str(tmp_path / "layers")
+    store.map_layer(spark, tables, path)
+    for kind, want in (("catalog", jobs.catalog_rejects(spark, tables)),
+                       ("traces/dataset=phone", jobs.trace_rejects(spark, tables))):
+        stored = spark.read.parquet(f"{path}_rejects/{kind}")
+        assert want.count() and str(_bag(stored)) == str(_bag(want))
+
+
 def test_a_layer_can_become_empty_or_start_so(spark, data_root, tmp_path):
     sf, path = f"{data_root}/sf0.001", str(tmp_path / "layers")
     store._replace_layer(store.map_layer(spark, sf, path, "phone", 8, None, "cells").limit(0), path,
