@@ -40,11 +40,11 @@ def _digits(value: str) -> str:
     return f"regexp_replace({value}, '[^0-9]', '')"
 
 
-# The remainder modulo 97 of an IBAN's digits, taken nine at a time as they can be long.
-_IBAN_DIGITS = ("aggregate(split(concat(substring(c, 5), substring(c, 1, 4)), ''), '', (s, x) -> "
-                "concat(s, if(x between 'A' and 'Z', cast(ascii(x) - 55 as string), x)))")
-_MOD97 = (f"exists(transform(array(regexp_replace(m, ' ', '')), c -> cast({_IBAN_DIGITS} as "
-          "decimal(38, 0)) % 97), r -> r = 1)")
+# Whether an IBAN's digits, with letters as 10 to 35, leave 1 modulo 97. The remainder is
+# carried from character to character, as the whole number can have over 60 digits.
+_MOD97 = ("exists(array(regexp_replace(m, ' ', '')), c -> 1 = aggregate("
+          "split(concat(substring(c, 5), substring(c, 1, 4)), ''), 0, (r, x) -> "
+          "if(x between 'A' and 'Z', 100 * r + ascii(x) - 55, 10 * r + ascii(x) - 48) % 97))")
 
 BASE_KINDS = (
     Kind("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
@@ -58,8 +58,8 @@ BASE_KINDS = (
          f"length({_digits('m')}) between 9 and 15", 0.7, hint="+"),
 )
 MORE_KINDS = (
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,6}(?: ?[A-Z0-9]{1,4})?(?![A-Za-z0-9])",
-         f"length(regexp_replace(m, ' ', '')) between 15 and 31 and {_MOD97}", 0.9),
+    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,4})?(?![A-Za-z0-9])",
+         f"length(regexp_replace(m, ' ', '')) between 15 and 34 and {_MOD97}", 0.9),
     Kind("social_security", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
          "m not rlike '^(000|666|9)|-00-|-0000$'", 0.3, r"(?i)\b(ssn|social security)\b", "-"),
     Kind("local_phone", r"(?<![0-9+.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9-])",

@@ -72,6 +72,22 @@ def test_masked_personal_data(docs):
     assert masked[0] == made_texts()[0]
 
 
+def found_in(spark, texts, kind):
+    """What is found of one kind in each text."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = personal_data.find_personal_data(docs).orderBy("doc_id").collect()
+    return [[r["text"][s["start"]:s["end"]] for s in r["spans"] if s["kind"] == kind] for r in rows]
+
+
+def test_account_numbers_with_many_letters(spark):
+    # Sample numbers that name no real account, and a made-up sentence of the same shape.
+    valid = ["SC18SSCB11010000000000001497USD", "SC18 SSCB 1101 0000 0000 0000 1497 USD",
+             "LC55HEMM000100010012001200023015", "RU0304452522540817810538091310419", "GB82WEST12345698765432"]
+    wrong = ["AB12 THIS TEXT GOES HERE ALSO", "AB12 THIS TEXT GOES HERE ALSO WITH MORE", "SC19SSCB11010000000000001497USD"]
+    got = found_in(spark, [f"to {x}." for x in valid + wrong], "iban")
+    assert got == [[x] for x in valid] + [[]] * len(wrong)
+
+
 def test_encoding_round_trip_and_joins(docs):
     coded = bpe.decode(bpe.encode(docs))
     assert coded.where("data <> cast(coalesce(text, '') as binary)").count() == 0
