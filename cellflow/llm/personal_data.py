@@ -64,7 +64,7 @@ MORE_KINDS = (
          "m not rlike '^(000|666|9)|-00-|-0000$'", 0.3, r"(?i)\b(ssn|social security)\b", "-"),
     Kind("local_phone", r"(?<![0-9+.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9-])",
          "true", 0.3, r"(?i)\b(phone|tel|call|mobile|fax|telefon|téléphone|teléfono)\b"),
-    Kind("secret", r"(?<![A-Za-z0-9])[A-Za-z0-9_-]{32,128}(?![A-Za-z0-9])",
+    Kind("secret", r"(?<![A-Za-z0-9])[A-Za-z0-9_-]{32,}+",
          "m rlike '[0-9]' and m rlike '[A-Za-z]'", 0.3,
          r"(?i)(token|secret|password|api.?key)\W{1,6}$"),
 )

@@ -88,6 +88,13 @@ def test_account_numbers_with_many_letters(spark):
     assert got == [[x] for x in valid] + [[]] * len(wrong)
 
 
+def test_long_secrets_are_found_whole(spark):
+    # Made-up keys.
+    keys = ["a1B2" * 8, "a1B2" * 32, "a1B2" * 33, "x9_-" * 50_000]
+    assert found_in(spark, [f"token: {k} end" for k in keys], "secret") == [[k] for k in keys]
+    assert found_in(spark, [f"word {keys[2]} end"], "secret") == [[]]
+
+
 def test_encoding_round_trip_and_joins(docs):
     coded = bpe.decode(bpe.encode(docs))
     assert coded.where("data <> cast(coalesce(text, '') as binary)").count() == 0
