@@ -10,7 +10,8 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from functools import lru_cache
+from collections.abc import Callable
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from cellflow.llm.scratch import Scratch
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 CACHED_WORDS = 500_000
-# Letters, then ASCII signs other than the apostrophe: the tokenizer always parts these.
+# Letters, then ASCII signs other than the apostrophe: the tokenizer parts nearly all of these.
 SIGNS_BEHIND = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]+)")
 ORC_OPTIONS = {
     "compression": "zstd",
@@ -38,18 +39,32 @@ ORC_OPTIONS = {
 
 @lru_cache(2)
 def _worker_state(tokenizer: str) -> tuple:
-    """The tokenizer and the ids of words met so far, kept by a Python worker."""
+    """What a Python worker keeps: the tokenizer, the ids of words met so far, and ``parts_signs``."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_str(tokenizer), {}
+    loaded = Tokenizer.from_str(tokenizer)
 
+    @cache
+    def parts_signs(letter: str) -> bool:
+        """Whether signs behind this letter are encoded apart from it.
 
-def _encode_words(words: set[str], tokenizer, known: dict[str, bytes]) -> None:
-    """Add the words' ids to ``known``; letters and the signs behind them are encoded apart."""
+        Normalizing turns a few letters, such as the capital dotted I, into a
+        letter and a mark, and the tokenizer joins the mark with the signs.
+        """
+        whole, first, sign = (loaded.encode(x, add_special_tokens=False).ids for x in (letter + ",", letter, ","))
+        return whole == first + sign
+
+    return loaded, {}, parts_signs
+
+
+def _encode_words(words: set[str], tokenizer, known: dict[str, bytes],
+                  parts_signs: Callable[[str], bool]) -> None:
+    """Add the words' ids to ``known``; where it gives the same, letters and signs are encoded apart."""
     if len(known) + len(words) > CACHED_WORDS:
         known.clear()
-    split = {w: m.groups() for w in words if w not in known and (m := SIGNS_BEHIND.fullmatch(w))}
+    split = {w: m.groups() for w in words if w not in known and (m := SIGNS_BEHIND.fullmatch(w))
+             and parts_signs(m[1][-1])}
     parts = {part for pair in split.values() for part in pair} | {w for w in words if w not in split}
     new = [w for w in parts if w not in known]
     for at in range(0, len(new), 10_000):
@@ -74,14 +89,14 @@ def with_token_ids(docs: DataFrame, tokenizer_path: str | None = None,
 
     @F.arrow_udf("array<int>")
     def ids_of(texts: pa.Array) -> pa.Array:
-        tokenizer, known = _worker_state(tokenizer_json)
+        tokenizer, known, parts_signs = _worker_state(tokenizer_json)
         parts = []
         for text in texts:
             words = (text.as_py() or "").split(" ")
             try:
                 parts.append(b"".join(map(known.__getitem__, words)) + end)
             except KeyError:
-                _encode_words(set(words), tokenizer, known)
+                _encode_words(set(words), tokenizer, known, parts_signs)
                 parts.append(b"".join(map(known.__getitem__, words)) + end)
         return list_array(parts)
 

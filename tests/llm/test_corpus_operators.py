@@ -10,6 +10,7 @@ import zlib
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from cellflow.llm import (bpe, class_model, fingerprints, licenses, mixing, near_duplicates,
                           page_text, perplexity, personal_data, token_files)
@@ -179,6 +180,18 @@ def test_token_files_are_ordered_and_complete(docs):
     assert [r["doc_id"] for r in rows[1:]] == sorted(r["doc_id"] for r in rows[1:])
 
 
+def test_token_ids_are_those_of_the_whole_text(spark):
+    """Every letter before a sign, also those that normalizing turns into a letter and a mark."""
+    letters = [c for c in map(chr, range(0x30000)) if c.isalpha()]
+    texts = ["\u0130, KAP\u0130!", "\u0958) \ufb2a. caf\u00e9; \u03a3\u03a3. x\u00b2, it's (so)...",
+             *(" ".join(f"a{c}, {c}.)" for c in letters[k:k + 1000]) for k in range(0, len(letters), 1000))]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)
+    whole = Tokenizer.from_file(path)
+    rows = token_files.with_token_ids(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    for row in rows:
+        assert row["ids"] == [*whole.encode(row["text"], add_special_tokens=False).ids, token_files.END_ID]
+
+
 def test_mix_meets_each_target(docs):
     rows = mixing.mix_report(docs).collect()
     assert len(rows) == docs.count()
