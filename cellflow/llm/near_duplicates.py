@@ -1,11 +1,11 @@
 """Near-duplicate documents by min-max hashing of word shingles.
 
 Every document becomes the set of its five-word shingles. Under each random
-permutation both the smallest and the largest shingle are kept, so 63
-permutations give a signature of 125 values. Documents that agree on one of
-25 bands of five values are candidates: a pair with 85 % of its shingles in
-common is missed about once in two million. Links are confirmed on the full
-sets, and linked documents form groups.
+permutation both the smallest and the largest shingle are kept. Documents that
+agree on one band of five such values are candidates. The lower the similarity
+asked for, the more bands there are (25 for 85 %, 37 for 80 %), so that a pair
+just similar enough is missed about once in two million. Links are confirmed
+on the full sets, and linked documents form groups.
 
 Large groups never expand into all their pairs. Documents with equal sets are
 one class. In each band's bucket, every class is first compared with one
@@ -16,7 +16,8 @@ blocks of bounded size, and a block returns only links that connect groups.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from itertools import groupby
 
 import numpy as np
@@ -30,12 +31,18 @@ from cellflow.operators.components import connected_components
 
 WIDTH = 5
 PERCENT = 85
-PERMUTATIONS, BANDS, ROWS = 63, 25, 5
+ROWS = 5
+# Largest share of pairs, just similar enough, that agree on no band.
+MISSED = 5.5e-7
 # Most classes and, about, most shingles on each side of a comparison of two blocks.
 BLOCK_CLASSES, BLOCK_SHINGLES = 256, 1 << 20
 
 _U = np.uint64
-_FACTORS = np.random.default_rng(77003).integers(0, 2**62, PERMUTATIONS, dtype=_U) * _U(2) + _U(1)
+
+
+def band_count(percent: int) -> int:
+    """How many bands find nearly all pairs with ``percent`` of their shingles in common."""
+    return math.ceil(math.log(MISSED) / math.log(1 - (min(percent, 99) / 100) ** ROWS))
 
 
 def shingle_sets(texts: list[str], width: int = WIDTH) -> list[np.ndarray]:
@@ -60,38 +67,43 @@ def _class_of(shingles: np.ndarray) -> int:
     return int(mix(np.array([mix(shingles).sum(dtype=_U)])).view(np.int64)[0])
 
 
-def band_keys(sets: list[np.ndarray]) -> np.ndarray:
+def band_keys(sets: list[np.ndarray], bands: int) -> np.ndarray:
     """One row per non-empty set: the bucket key of each band of its signature."""
+    permutations = (bands * ROWS + 1) // 2
+    factors = np.random.default_rng(77003).integers(0, 2**62, permutations, dtype=_U) * _U(2) + _U(1)
     flat = np.concatenate(sets)
     starts = np.cumsum([0, *map(len, sets[:-1])])
-    values = np.empty((len(sets), 2 * PERMUTATIONS), _U)
-    for k, factor in enumerate(_FACTORS):
+    values = np.empty((len(sets), 2 * permutations), _U)
+    for k, factor in enumerate(factors):
         permuted = ((flat * factor) >> _U(32)).astype(np.uint32)
         values[:, 2 * k] = np.minimum.reduceat(permuted, starts)
         values[:, 2 * k + 1] = np.maximum.reduceat(permuted, starts)
-    values = values[:, :BANDS * ROWS]
-    rows = values.reshape(-1, BANDS, ROWS)
-    keys = np.broadcast_to(np.arange(BANDS, dtype=_U), rows.shape[:2]).copy()
+    values = values[:, :bands * ROWS]
+    rows = values.reshape(-1, bands, ROWS)
+    keys = np.broadcast_to(np.arange(bands, dtype=_U), rows.shape[:2]).copy()
     for k in range(ROWS):
         keys = mix(keys * _U(0x9E3779B97F4A7C15) + rows[:, :, k])
     return keys.view(np.int64)
 
 
-def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        texts = batch["text"].fillna("").tolist()
-        for a, b in chunks(texts):
-            sets = shingle_sets(texts[a:b])
-            part = batch[["doc_id", "text_key"]].iloc[a:b].reset_index(drop=True)
-            part["n_shingles"] = [len(s) for s in sets]
-            part["class"] = pd.array([_class_of(s) if len(s) else None for s in sets], "Int64")
-            full = [i for i, s in enumerate(sets) if len(s)]
-            bands = [None] * len(sets)
-            if full:
-                for i, keys in zip(full, band_keys([sets[i] for i in full])):
-                    bands[i] = keys
-            part["bands"] = pd.Series(bands, dtype=object)
-            yield part
+def _signer(band_total: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = batch["text"].fillna("").tolist()
+            for a, b in chunks(texts):
+                sets = shingle_sets(texts[a:b])
+                part = batch[["doc_id", "text_key"]].iloc[a:b].reset_index(drop=True)
+                part["n_shingles"] = [len(s) for s in sets]
+                part["class"] = pd.array([_class_of(s) if len(s) else None for s in sets], "Int64")
+                full = [i for i, s in enumerate(sets) if len(s)]
+                bands = [None] * len(sets)
+                if full:
+                    for i, keys in zip(full, band_keys([sets[i] for i in full], band_total)):
+                        bands[i] = keys
+                part["bands"] = pd.Series(bands, dtype=object)
+                yield part
+
+    return sign
 
 
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -103,17 +115,18 @@ def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                 "shingles": [s.view(np.int64) for s in sets]})
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (src, dst) whose full sets are similar enough."""
     left = sets.select(F.col("class").alias("src"), F.col("shingles").alias("a"))
     right = sets.select(F.col("class").alias("dst"), F.col("shingles").alias("b"))
     common = F.size(F.array_intersect("a", "b"))
     return (pairs.join(left, "src").join(right, "dst")
             .select("src", "dst", common.alias("n"), (F.size("a") + F.size("b")).alias("sizes"))
-            .where(100 * F.col("n") >= PERCENT * (F.col("sizes") - F.col("n"))).select("src", "dst"))
+            .where(100 * F.col("n") >= percent * (F.col("sizes") - F.col("n"))).select("src", "dst"))
 
 
-def joining_links(classes: list[int], groups: list[int], sets: list[np.ndarray]) -> list[tuple[int, int]]:
+def joining_links(classes: list[int], groups: list[int], sets: list[np.ndarray],
+                  percent: int) -> list[tuple[int, int]]:
     """Links between similar sets that join all groups which any link joins.
 
     Sets of the largest group are not compared with each other. There are
@@ -129,7 +142,7 @@ def joining_links(classes: list[int], groups: list[int], sets: list[np.ndarray])
         own = np.zeros(len(shingles), np.int32)
         own[flat[starts[i]:starts[i] + sizes[i]]] = 1
         common = np.add.reduceat(own[flat], starts)
-        similar = 100 * common >= PERCENT * (sizes + sizes[i] - common)
+        similar = 100 * common >= percent * (sizes + sizes[i] - common)
         for j in np.flatnonzero(similar & (label != label[i])):
             if label[j] != label[i]:
                 links.append((classes[i], classes[j]))
@@ -139,19 +152,22 @@ def joining_links(classes: list[int], groups: list[int], sets: list[np.ndarray])
     return links
 
 
-def _join_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The joining links of each run of rows with the same (bucket, low, high)."""
-    def rows():
-        for batch in batches:
-            yield from batch.itertuples(index=False, name=None)
+def _block_joiner(percent: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    def join_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The joining links of each run of rows with the same (bucket, low, high)."""
+        def rows():
+            for batch in batches:
+                yield from batch.itertuples(index=False, name=None)
+
+        for _, run in groupby(rows(), key=lambda row: row[:3]):
+            links = joining_links(*map(list, zip(*(row[3:] for row in run))), percent)
+            if links:
+                yield pd.DataFrame(links, columns=["src", "dst"])
 
-    for _, run in groupby(rows(), key=lambda row: row[:3]):
-        links = joining_links(*map(list, zip(*(row[3:] for row in run))))
-        if links:
-            yield pd.DataFrame(links, columns=["src", "dst"])
+    return join_blocks
 
 
-def _links_between_groups(members: DataFrame, sets: DataFrame) -> DataFrame:
+def _links_between_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links that join the groups (``component``) which still share a bucket.
 
     In a bucket, blocks of the largest group have the highest numbers. They
@@ -183,14 +199,14 @@ def _links_between_groups(members: DataFrame, sets: DataFrame) -> DataFrame:
                           "class", "component")
             .join(sets, "class").select("bucket", "low", "high", "class", "component", "shingles")
             .repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
-            .mapInPandas(_join_blocks, "src long, dst long").distinct())
+            .mapInPandas(_block_joiner(percent), "src long, dst long").distinct())
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Group the documents that near-duplicate links connect.
 
-    Two documents are linked if at least 85 % of all their shingles are in
-    both. Returns one row per input row: ``doc_id, text_key`` (the text's
+    Two documents are linked if at least ``percent`` of 100 of all their
+    shingles are in both. Returns one row per input row: ``doc_id, text_key`` (the text's
     xxhash64), ``n_shingles``, ``component_id`` (the smallest doc_id in the
     group) and ``kept`` (whether the row has that id). A text without words,
     or a null one, is alone in its group. A null doc_id never counts as the
@@ -199,7 +215,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     scratch = Scratch(docs.sparkSession)
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     signed = scratch.save(texts.mapInPandas(
-        _sign, "doc_id long, text_key long, n_shingles long, class long, bands array<long>"), "signed")
+        _signer(band_count(percent)), "doc_id long, text_key long, n_shingles long, class long, bands array<long>"), "signed")
     rows = signed.select("doc_id", "text_key", "n_shingles", "class")
 
     classes = (signed.where("class is not null").groupBy("class")
@@ -226,11 +242,11 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sets = scratch.save(chosen.select("text").mapInPandas(_sets, "class long, shingles array<long>")
                         .dropDuplicates(["class"]), "sets")
 
-    links = scratch.save(_confirmed(stars, sets), "links")
+    links = scratch.save(_confirmed(stars, sets, percent), "links")
     found = connected_components(links).withColumnRenamed("vertex", "class")
     placed = scratch.save(shared.join(found, "class", "left").select(
         "bucket", "class", "n", F.coalesce("component", "class").alias("component")), "placed")
-    more = scratch.save(_links_between_groups(placed, sets), "more_links")
+    more = scratch.save(_links_between_groups(placed, sets, percent), "more_links")
     scratch.drop("sets")
 
     groups = scratch.save(connected_components(links.unionByName(more))
@@ -245,18 +261,18 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                     F.col("doc_id").eqNullSafe(component_id).alias("kept")))
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Per document: the size of its shingle set, its group and whether it stays."""
-    return near_duplicate_groups(docs).drop("text_key")
+    return near_duplicate_groups(docs, percent).drop("text_key")
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The rows of ``docs`` without those that repeat another: one stays per group.
 
     Rows that share both doc_id and text count as repeated, so one of them stays.
     """
     key = F.xxhash64("text")
-    kept = (near_duplicate_groups(docs).where("kept").select("doc_id", "text_key", "component_id")
+    kept = (near_duplicate_groups(docs, percent).where("kept").select("doc_id", "text_key", "component_id")
             .groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("text_key"))
                      .alias("own"))
             .agg(F.min(F.struct("doc_id", "text_key")).alias("one"))

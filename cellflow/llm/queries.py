@@ -25,7 +25,7 @@ def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return near_duplicates.near_duplicates(_documents(spark, tables_dir))
+    return near_duplicates.near_duplicates(_documents(spark, tables_dir), percent=85)
 
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from cellflow.llm import (bpe, class_model, fingerprints, licenses, mixing, near_duplicates,
                           page_text, perplexity, personal_data, token_files)
 
@@ -139,6 +140,20 @@ def test_edited_copies_without_their_original_match_all_pairs(spark, monkeypatch
     assert [got[i] for i in range(len(texts))] == group and 1 < len(set(group)) < 160
 
 
+def test_the_corpus_keeps_one_of_two_texts_that_share_four_fifths(spark):
+    words = [f"w{i}" for i in range(104)]
+    # Of 100 shingles, 10 differ in the near copy (90 of 110 shared) and 15 in the far one (85 of 115).
+    near, far = [*words[:94], *(f"n{i}" for i in range(10))], [*words[:89], *(f"f{i}" for i in range(15))]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate((words, near, far))], "doc_id long, text string")
+    assert {r["doc_id"] for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()} == {0, 2}
+    assert near_duplicates.drop_near_duplicates(docs, percent=85).count() == 3
+
+
+def test_bands_find_nearly_all_similar_pairs():
+    for percent in (50, 80, 85, 100):
+        assert (1 - (percent / 100) ** near_duplicates.ROWS) ** near_duplicates.band_count(percent) < 1e-6
+
+
 def test_class_model_base_counts(docs):
     rows = class_model.class_model_scores(docs).collect()
     for r in rows:
