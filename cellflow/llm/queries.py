@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cellflow.llm import (bpe, class_model, fingerprints, licenses, mixing, near_duplicates,
-                          page_text, perplexity, personal_data, token_files)
+from cellflow.llm import (bpe, class_model, collocations, fingerprints, licenses, mixing, near_duplicates,
+                          neighbours, page_text, perplexity, personal_data, token_files, vector_codes)
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
 
 
+def _embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return perplexity.quality_report(_documents(spark, tables_dir))
 
@@ -50,3 +55,16 @@ def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixing.mix_report(_documents(spark, tables_dir))
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return vector_codes.compression_report(_embeddings(spark, tables_dir))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return collocations.mine_phrases(_documents(spark, tables_dir))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest neighbours of every fiftieth vector."""
+    return neighbours.nearest_neighbours(_embeddings(spark, tables_dir), F.col("vec_id") % 50 == 0)

@@ -16,7 +16,7 @@ import numpy as np
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 WORD_SQL = r"[^\\x20\\x09-\\x0D]+"
 SPACES = b"\t\n\x0b\x0c\r "
-CHUNK_BYTES = 1 << 22
+CHUNK_BYTES = 1 << 20
 
 _U = np.uint64
 _IS_SPACE = np.zeros(256, bool)
@@ -40,12 +40,17 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 def _power_tables(n: int) -> list[np.ndarray]:
-    if len(_powers[0]) < n:
-        for k, base in enumerate((_BASE, pow(_BASE, -1, 1 << 64))):
-            steps = np.full(n, base, _U)
-            steps[0] = 1
-            _powers[k] = np.cumprod(steps, dtype=_U)
-    return _powers
+    """The first ``n`` powers of the base and of its inverse; only those for usual chunks are kept."""
+    if len(_powers[0]) >= n:
+        return _powers
+    tables = []
+    for base in (_BASE, pow(_BASE, -1, 1 << 64)):
+        steps = np.full(max(n, 1 << 16), base, _U)
+        steps[0] = 1
+        tables.append(np.cumprod(steps, dtype=_U))
+    if n <= 2 * CHUNK_BYTES:
+        _powers[:] = tables
+    return tables
 
 
 @dataclass
@@ -78,6 +83,15 @@ class Words:
         return mix(h[first]), first
 
 
+def hash_runs(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Hash the run of byte values from each start to the next; zeros do not count. Changes ``values``."""
+    power, inverse = _power_tables(len(values))
+    values *= power[:len(values)]
+    hashes = np.add.reduceat(values, starts)
+    hashes *= inverse[starts]
+    return mix(hashes)
+
+
 def hash_words(texts: list[str], fold_case: bool = True) -> Words:
     """Hash the words of ``texts``, with A-Z as a-z if ``fold_case``."""
     encoded = [t.encode() for t in texts]
@@ -90,12 +104,7 @@ def hash_words(texts: list[str], fold_case: bool = True) -> Words:
     bounds = np.searchsorted(starts, text_at)
     if not len(starts):
         return Words(np.empty(0, _U), bounds)
-    power, inverse = _power_tables(len(data))
-    values = (_FOLDED if fold_case else _VALUE)[data]
-    values *= power[:len(data)]
-    hashes = np.add.reduceat(values, starts)
-    hashes *= inverse[starts]
-    return Words(mix(hashes), bounds)
+    return Words(hash_runs((_FOLDED if fold_case else _VALUE)[data], starts), bounds)
 
 
 def chunks(texts: list[str]) -> Iterator[tuple[int, int]]:
