@@ -33,7 +33,7 @@ MAP_BITS = 27
 
 FAN_OUT = 64
 CONTAINER_PHRASES = 1 << 13
-TRIE_PHRASES = 1 << 18
+TRIE_PHRASES = 1 << 19
 
 _U = np.uint64
 _WORD, _BLANK, _CUT = 0, 1, 2
@@ -122,20 +122,17 @@ class Trie:
         return found
 
 
-RUN_SCHEMA = "lang string, phrase string, n long, bit long"
+RUN_SCHEMA = "lang string, phrase string, n long"
 
 
-def _run(lang: str, counts: dict[bytes, int], length: int) -> Iterator[pa.RecordBatch]:
-    """Sorted phrases with their counts, and their place in the map of frequent ones."""
+def _run(lang: str, counts: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
+    """Sorted phrases with their counts."""
     phrases = sorted(counts)
     for a in range(0, len(phrases), 1 << 16):
         part = phrases[a:a + (1 << 16)]
-        words = Tokens(part).hashes.reshape(len(part), length)
-        bits = join_hashes(list(words.T)) >> _U(64 - MAP_BITS)
         yield pa.RecordBatch.from_arrays([
             pa.array([lang] * len(part)), pa.array(part, pa.binary()).cast(pa.string()),
-            pa.array([counts[p] for p in part], pa.int64()), pa.array(bits.astype(np.int64))],
-            ["lang", "phrase", "n", "bit"])
+            pa.array([counts[p] for p in part], pa.int64())], ["lang", "phrase", "n"])
 
 
 def _has(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -178,23 +175,32 @@ def _counter(length: int, frequent):
                                              for part in (tree.children or [tree])), key=lambda x: len(x[1]))
                         run = subtree.take()
                         held -= len(run)
-                        yield from _run(name, run, length)
+                        yield from _run(name, run)
         for lang, trie in tries.items():
             for subtree in list(trie.children or [trie]):
-                yield from _run(lang, subtree.take(), length)
+                yield from _run(lang, subtree.take())
         if total:
             yield pa.RecordBatch.from_arrays([
-                pa.array(list(total)), pa.array([""] * len(total)), pa.array(list(total.values()), pa.int64()),
-                pa.nulls(len(total), pa.int64())], ["lang", "phrase", "n", "bit"])
+                pa.array(list(total)), pa.array([""] * len(total)), pa.array(list(total.values()), pa.int64())],
+                ["lang", "phrase", "n"])
 
     return count
 
 
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Where phrases of equal length have their bit in the map."""
+    for batch in batches:
+        if len(batch):
+            words = Tokens([p.encode() for p in batch["phrase"].to_pylist()]).hashes.reshape(len(batch), -1)
+            places = join_hashes(list(words.T)) >> _U(64 - MAP_BITS)
+            yield pa.RecordBatch.from_arrays([pa.array(places.astype(np.int64))], ["bit"])
+
+
 def _bit_map(counts: DataFrame):
     """The frequent phrases' bits as one array of 2**MAP_BITS bits on every worker, whatever the corpus."""
     # Spark numbers bits, and the buckets of 32768 that hold them, from 1.
     bit = F.col("bit") + 1
-    rows = (counts.where("bit is not null").groupBy(F.bitmap_bucket_number(bit).alias("bucket"))
+    rows = (counts.where("phrase <> ''").select("phrase").mapInArrow(_places, "bit long").groupBy(F.bitmap_bucket_number(bit).alias("bucket"))
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).toPandas())
     bits = np.zeros((1 << MAP_BITS) // 8, np.uint8)
     for bucket, part in zip(rows["bucket"], rows["bits"]):
@@ -213,7 +219,7 @@ def count_phrases(docs: DataFrame, longest: int = LONGEST, min_count: int = MIN_
     for length in range(1, longest + 1):
         runs = scratch.save(texts.mapInArrow(_counter(length, frequent), RUN_SCHEMA), f"runs-{length}")
         merged = (runs.repartitionByRange("lang", "phrase").groupBy("lang", "phrase")
-                  .agg(F.sum("n").alias("n"), F.first("bit").alias("bit"))
+                  .agg(F.sum("n").alias("n"))
                   .where((F.col("n") >= min_count) | (F.col("phrase") == "")))
         counts = scratch.save(merged, f"counts-{length}")
         scratch.drop(f"runs-{length}")
