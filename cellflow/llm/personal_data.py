@@ -18,10 +18,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellflow.llm.words import free_name
+
 SPAN = "array<struct<kind:string,start:int,end:int,score:double>>"
 CONTEXT_CHARS = 40
 THRESHOLD = 0.5
 CONTEXT_BOOST = 0.4
+# Spans worked through at once, and code points in a piece of a text that is masked.
+BLOCK = 256
+PIECE = 1024
 
 
 @dataclass(frozen=True)
@@ -74,25 +79,30 @@ def _spans(kind: Kind, text: str) -> Column:
     """The confirmed spans of one kind, in order, with code point offsets.
 
     The pieces between the matches give the offsets, so the text is read only
-    from front to back.
+    from front to back. Matches are worked through in blocks of bounded size,
+    as an array that grows is copied with each new element.
     """
     pattern = kind.pattern.replace("\\", "\\\\").replace("'", "\\'")
     context = kind.context.replace("\\", "\\\\")
-    boost = (f"if(substring({text}, greatest(s.at + length(p.gap) - {CONTEXT_CHARS - 1}, 1), "
-             f"least(s.at + length(p.gap), {CONTEXT_CHARS})) rlike '{context}', {CONTEXT_BOOST}D, 0D)"
-             if context else "0D")
-    found = f"""
-        aggregate(
-          zip_with(slice(split({text}, '{pattern}', -1), 1, size(matches)), matches,
-                   (gap, m) -> named_struct('gap', gap, 'm', m)),
-          struct(0 as at, cast(array() as {SPAN}) as spans),
+    before = f"right(concat(s.tail, p.gap), {CONTEXT_CHARS})" if context else "''"
+    boost = f"if({before} rlike '{context}', {CONTEXT_BOOST}D, 0D)" if context else "0D"
+    tail = f"right(concat(s.tail, p.gap, p.m), {CONTEXT_CHARS})" if context else "''"
+    block = f"""
+        aggregate(block, struct(o.at as at, o.tail as tail, cast(array() as {SPAN}) as spans),
           (s, p) -> struct(
-            s.at + length(p.gap) + length(p.m) as at,
+            s.at + length(p.gap) + length(p.m) as at, {tail} as tail,
             if(exists(array(p.m), m -> {kind.valid}) and {kind.score}D + {boost} >= {THRESHOLD}D,
                array_append(s.spans, named_struct('kind', '{kind.name}', 'start', s.at + length(p.gap),
                  'end', s.at + length(p.gap) + length(p.m), 'score', {kind.score}D + {boost})),
-               s.spans) as spans),
-          s -> s.spans)"""
+               s.spans) as spans))"""
+    found = f"""
+        aggregate(
+          {_blocks(f"zip_with(slice(split({text}, '{pattern}', -1), 1, size(matches)), matches, "
+                   "(gap, m) -> named_struct('gap', gap, 'm', m))")},
+          struct(0 as at, '' as tail, cast(array() as array<{SPAN}>) as done),
+          (o, block) -> element_at(transform(array({block}), r -> struct(
+            r.at as at, r.tail as tail, array_append(o.done, r.spans) as done)), 1),
+          o -> flatten(o.done))"""
     # Few texts have candidates; only those are split.
     matches = f"regexp_extract_all({text}, '{pattern}', 0)"
     some = f"{text} like '%{kind.hint}%'" if kind.hint else "true"
@@ -102,6 +112,20 @@ def _spans(kind: Kind, text: str) -> Column:
            cast(array() as {SPAN}))""")
 
 
+def _blocks(array: str) -> str:
+    """SQL for a non-empty array's elements in arrays of up to BLOCK elements."""
+    return (f"element_at(transform(array({array}), whole -> transform(sequence(0, (size(whole) - 1) div {BLOCK}), "
+            f"i -> slice(whole, i * {BLOCK} + 1, {BLOCK}))), 1)")
+
+
+def _cut(start: str, end: str) -> str:
+    """SQL for the text from one offset to another, taken from its pieces of PIECE code points."""
+    first, last = f"({start}) div {PIECE}", f"({end}) div {PIECE}"
+    skipped = f"if(i = 0, ({start}) % {PIECE}, 0)"
+    return (f"array_join(transform(slice(pieces, {first} + 1, {last} - {first} + 1), (piece, i) -> substring("
+            f"piece, {skipped} + 1, if(i = {last} - {first}, ({end}) % {PIECE}, {PIECE}) - {skipped})), '')")
+
+
 def find_personal_data(docs: DataFrame, text: str = "text", spans: str = "spans") -> DataFrame:
     """Add the personal data in each whole text as an array of (kind, start, end, score).
 
@@ -121,20 +145,23 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     the new text where there is such a column. Texts without personal data,
     null texts and all other columns stay as they are.
     """
-    ordered = F.array_sort(F.transform("__spans", lambda s: F.struct(
-        s["start"].alias("start"), (-s["end"]).alias("back"), s["kind"].alias("kind"))))
-    masked = F.expr("""
-        aggregate(__ordered, struct(0 as at, cast(array() as array<string>) as parts),
-          (s, x) -> struct(
-            greatest(s.at, -x.back) as at,
-            if(x.start < s.at, s.parts,
-               concat(s.parts, array(substring(text, s.at + 1, x.start - s.at),
-                                     concat('[', upper(x.kind), ']')))) as parts),
-          s -> concat(array_join(s.parts, ''), substring(text, s.at + 1)))""")
-    found = find_personal_data(docs, spans="__spans").withColumn("__ordered", ordered)
-    clean = found.withColumn("text", F.when(F.size("__spans") > 0, masked).otherwise(F.col("text")))
+    spans = free_name(docs.columns, "spans")
+    ordered = (f"array_sort(transform({spans}, s -> struct(s.start as start, -s.end as back, s.kind as kind)))")
+    masked = F.expr(f"""
+        element_at(transform(array(regexp_extract_all(text, '(?s).{{1,{PIECE}}}', 0)), pieces ->
+          aggregate({_blocks(ordered)}, struct(0 as at, cast(array() as array<string>) as done),
+            (o, block) -> element_at(transform(array(
+              aggregate(block, struct(o.at as at, cast(array() as array<string>) as parts),
+                (s, x) -> struct(
+                  greatest(s.at, -x.back) as at,
+                  if(x.start < s.at, s.parts,
+                     concat(s.parts, array({_cut("s.at", "x.start")}, concat('[', upper(x.kind), ']')))) as parts))),
+              r -> struct(r.at as at, array_append(o.done, array_join(r.parts, '')) as done)), 1),
+            o -> concat(array_join(o.done, ''), {_cut("o.at", "length(text)")}))), 1)""")
+    found = find_personal_data(docs, spans=spans)
+    clean = found.withColumn("text", F.when(F.size(spans) > 0, masked).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.when(F.size("__spans") > 0, F.length("text").cast("long"))
+        clean = clean.withColumn("n_chars", F.when(F.size(spans) > 0, F.length("text").cast("long"))
                                  .otherwise(F.col("n_chars")))
     return clean.select(*docs.columns)
 
