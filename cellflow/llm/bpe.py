@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -20,6 +21,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 
 # Contractions, letters, digits, other signs and white space, each with the
 # space before it: the split pattern the rank files were made for.
@@ -44,63 +46,17 @@ class Encoder:
         self.tokens = [b""] * (max(self.ranks.values()) + 1)
         for token, rank in self.ranks.items():
             self.tokens[rank] = token
-        self.stable = lru_cache(1 << 19)(self._stable)
-        self.longest: dict[bytes, int] = {}
-        for token in self.ranks:
-            start = token[:3]
-            self.longest[start] = max(self.longest.get(start, 0), len(token))
-
-    def merge(self, data: bytes) -> list[int]:
-        """Merge the lowest-ranked neighbours, leftmost first, until none has a rank."""
-        parts = [data[i:i + 1] for i in range(len(data))]
-        ranks = self.ranks
-        found = [ranks.get(a + b) for a, b in zip(parts, parts[1:])]
-        while True:
-            best = min((r for r in found if r is not None), default=None)
-            if best is None:
-                return [ranks[p] for p in parts]
-            i = found.index(best)
-            parts[i:i + 2] = [parts[i] + parts[i + 1]]
-            del found[i]
-            if i:
-                found[i - 1] = ranks.get(parts[i - 1] + parts[i])
-            if i < len(found):
-                found[i] = ranks.get(parts[i] + parts[i + 1])
+        # The pattern is not used: leaves and windows are single pieces.
+        self.merges = Encoding("ranks", pat_str=PATTERN, mergeable_ranks=self.ranks, special_tokens={})
+        self.stable = lru_cache(1 << 17)(self._stable)
 
     def leaf(self, data: bytes) -> list[int]:
-        """Encode a short byte string: the longest tokens whose neighbours are all stable.
-
-        There is exactly one such sequence. Where no token fits, the search
-        goes back and shortens the token before.
-        """
-        path: list[int] = []
-        dead = set()
-        at, size = 0, self._reach(data, 0)
-        while at < len(data):
-            while size:
-                token = self.ranks.get(data[at:at + size])
-                if (token is not None and at + size not in dead
-                        and (not path or self.stable(path[-1], token))):
-                    break
-                size -= 1
-            if size:
-                path.append(token)
-                at += size
-                size = self._reach(data, at)
-            else:
-                dead.add(at)
-                size = len(self.tokens[path.pop()])
-                at -= size
-                size -= 1
-        return path
-
-    def _reach(self, data: bytes, at: int) -> int:
-        """No token that fits here is longer than this."""
-        return min(len(data) - at, max(self.longest.get(data[at:at + 3], 0), 2))
+        """Merge the lowest-ranked neighbours of a short byte string until none has a rank."""
+        return self.merges._encode_single_piece(data)
 
     def _stable(self, left: int, right: int) -> bool:
         """Whether two neighbouring tokens stay as they are when encoded together."""
-        return self.merge(self.tokens[left] + self.tokens[right]) == [left, right]
+        return self.leaf(self.tokens[left] + self.tokens[right]) == [left, right]
 
     def join(self, left: list[int], right: list[int]) -> list[int]:
         """The encoding of the concatenation of two encoded byte strings.
@@ -143,7 +99,7 @@ class WordIds(dict):
         for piece in PIECE.findall(self.before + word):
             ids = self.pieces.get(piece)
             if ids is None:
-                ids = np.array(self.encoder.encode(piece.encode()), "<i4").tobytes()
+                ids = array("i", self.encoder.encode(piece.encode())).tobytes()
                 if len(piece) <= CACHED_LENGTH:
                     if len(self.pieces) >= CACHED_WORDS:
                         self.pieces.clear()
