@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections.abc import Callable
 from functools import cache, lru_cache
 
 import numpy as np
@@ -21,10 +20,12 @@ from pyspark.sql.types import LongType
 
 from cellflow.llm.bpe import list_array
 from cellflow.llm.scratch import Scratch
+from cellflow.llm.words import chunks
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
-CACHED_WORDS = 500_000
+CACHED_WORDS = 800_000
+JOINED_WORDS = 200
 # Letters, then ASCII signs other than the apostrophe: the tokenizer parts nearly all of these.
 SIGNS_BEHIND = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]+)")
 ORC_OPTIONS = {
@@ -37,42 +38,83 @@ ORC_OPTIONS = {
 }
 
 
-@lru_cache(2)
-def _worker_state(tokenizer: str) -> tuple:
-    """What a Python worker keeps: the tokenizer, the ids of words met so far, and ``parts_signs``."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+class WordIds(dict):
+    """Ids of words met so far, as little-endian bytes; what a Python worker keeps between batches and tasks."""
+
+    def __init__(self, tokenizer: str):
+        super().__init__()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.marks = sorted((i, str(t.content)) for i, t in self.tokenizer.get_added_tokens_decoder().items())
+        self.parts_signs = cache(self._parts_signs)
 
-    loaded = Tokenizer.from_str(tokenizer)
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The texts' ids, without special tokens."""
+        words = [_words(text or "") for text in texts]
+        new = set().union(*words).difference(self)
+        if new:
+            if len(self) + len(new) > CACHED_WORDS:
+                self.clear()
+                new = set().union(*words)
+            self._learn(new)
+        return [b"".join(map(self.__getitem__, part)) for part in words]
 
-    @cache
-    def parts_signs(letter: str) -> bool:
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _parts_signs(self, letter: str) -> bool:
         """Whether signs behind this letter are encoded apart from it.
 
         Normalizing turns a few letters, such as the capital dotted I, into a
         letter and a mark, and the tokenizer joins the mark with the signs.
         """
-        whole, first, sign = (loaded.encode(x, add_special_tokens=False).ids for x in (letter + ",", letter, ","))
-        return whole == first + sign
+        return self._ids(letter + ",") == self._ids(letter) + self._ids(",")
+
+    def _learn(self, words: set[str]) -> None:
+        """Encode new words; where it gives the same, letters and signs apart."""
+        split, parts = {}, set()
+        for word in words:
+            found = SIGNS_BEHIND.fullmatch(word)
+            if found and self.parts_signs(found[1][-1]):
+                letters, signs = found.groups()
+                # The tokenizer lower-cases all text.
+                split[word] = letters.lower() if letters.isascii() else letters, signs
+                parts.update(split[word])
+            else:
+                parts.add(word)
+        new = [part for part in parts if part not in self]
+        self._encode([new[at:at + JOINED_WORDS] for at in range(0, len(new), JOINED_WORDS)])
+        for word, (letters, signs) in split.items():
+            self[word] = self[letters] + self[signs]
+
+    def _encode(self, groups: list[list[str]]) -> None:
+        """Encode each group as one text, with a reserved token between words, which costs less than one by one."""
+        if not self.marks:
+            groups = [[word] for group in groups for word in group]
+        mark, text = self.marks[-1] if self.marks else (-1, "")
+        coded = self.tokenizer.encode_batch_fast([text.join(group) for group in groups], add_special_tokens=False)
+        for group, found in zip(groups, coded):
+            ids = np.array(found.ids, "<i4")
+            cuts = np.flatnonzero(ids == mark) * 4
+            data = ids.tobytes()
+            # A word that holds the reserved token's text gives one cut too many.
+            if len(cuts) == len(group) - 1:
+                ends = [*cuts.tolist(), len(data)]
+                self.update(zip(group, (data[a:b] for a, b in zip([0, *(cuts + 4).tolist()], ends))))
+            else:
+                self.update((word, np.array(self._ids(word), "<i4").tobytes()) for word in group)
+
 
-    return loaded, {}, parts_signs
+@lru_cache(2)
+def _worker_state(tokenizer: str) -> WordIds:
+    return WordIds(tokenizer)
 
 
-def _encode_words(words: set[str], tokenizer, known: dict[str, bytes],
-                  parts_signs: Callable[[str], bool]) -> None:
-    """Add the words' ids to ``known``; where it gives the same, letters and signs are encoded apart."""
-    if len(known) + len(words) > CACHED_WORDS:
-        known.clear()
-    split = {w: m.groups() for w in words if w not in known and (m := SIGNS_BEHIND.fullmatch(w))
-             and parts_signs(m[1][-1])}
-    parts = {part for pair in split.values() for part in pair} | {w for w in words if w not in split}
-    new = [w for w in parts if w not in known]
-    for at in range(0, len(new), 10_000):
-        part = new[at:at + 10_000]
-        for word, coded in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-            known[word] = np.array(coded.ids, "<i4").tobytes()
-    for word, (letters, signs) in split.items():
-        known[word] = known[letters] + known[signs]
+def _words(text: str) -> list[str]:
+    """The text cut at white space; the tokenizer takes four separators for signs that Python takes for blanks."""
+    return text.split(" ") if any(map(text.__contains__, "\x1c\x1d\x1e\x1f")) else text.split()
 
 
 def with_token_ids(docs: DataFrame, tokenizer_path: str | None = None,
@@ -80,7 +122,7 @@ def with_token_ids(docs: DataFrame, tokenizer_path: str | None = None,
     """Add ``ids``: the whole text's token ids, then ``end_id``; a null text has only that.
 
     The tokenizer drops white space and never joins words over it, so texts are
-    cut at spaces, and a part that was met before is not encoded again.
+    cut there, and a word that was met before is not encoded again.
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     with open(path, encoding="utf-8") as f:
@@ -89,15 +131,10 @@ def with_token_ids(docs: DataFrame, tokenizer_path: str | None = None,
 
     @F.arrow_udf("array<int>")
     def ids_of(texts: pa.Array) -> pa.Array:
-        tokenizer, known, parts_signs = _worker_state(tokenizer_json)
-        parts = []
-        for text in texts:
-            words = (text.as_py() or "").split(" ")
-            try:
-                parts.append(b"".join(map(known.__getitem__, words)) + end)
-            except KeyError:
-                _encode_words(set(words), tokenizer, known, parts_signs)
-                parts.append(b"".join(map(known.__getitem__, words)) + end)
+        known, parts = _worker_state(tokenizer_json), []
+        column = texts.to_pylist()
+        for a, b in chunks(column):
+            parts += [coded + end for coded in known.encode(column[a:b])]
         return list_array(parts)
 
     return docs.withColumn("ids", ids_of("text"))
