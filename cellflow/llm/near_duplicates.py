@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellflow.llm.scratch import Scratch
-from cellflow.llm.words import chunks, hash_words, mix
+from cellflow.llm.words import chunks, free_name, hash_words, mix
 from cellflow.operators.components import connected_components
 
 WIDTH = 5
@@ -271,12 +271,12 @@ def drop_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     Rows that share both doc_id and text count as repeated, so one of them stays.
     """
-    key = F.xxhash64("text")
+    own_id, own_key = (free_name(docs.columns, name) for name in ("kept_id", "kept_key"))
     kept = (near_duplicate_groups(docs, percent).where("kept").select("doc_id", "text_key", "component_id")
             .groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("text_key"))
                      .alias("own"))
             .agg(F.min(F.struct("doc_id", "text_key")).alias("one"))
-            .select(F.col("one.doc_id").alias("kept_id"), F.col("one.text_key").alias("kept_key")))
-    joined = docs.join(kept, docs["doc_id"].eqNullSafe(F.col("kept_id"))
-                       & key.eqNullSafe(F.col("kept_key")), "left_semi")
+            .select(F.col("one.doc_id").alias(own_id), F.col("one.text_key").alias(own_key)))
+    joined = docs.join(kept, docs["doc_id"].eqNullSafe(F.col(own_id))
+                       & F.xxhash64("text").eqNullSafe(F.col(own_key)), "left_semi")
     return joined.dropDuplicates(["doc_id", "text"])

@@ -12,11 +12,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellflow.llm.scratch import Scratch
-from cellflow.llm.words import SPACES, chunks, hash_words
+from cellflow.llm.words import SPACES, chunks, free_name, hash_words
 
 ORDER = 4
 MIN_WORDS = 50
@@ -25,6 +25,8 @@ MAX_REPEAT_PERCENT = 50
 BAND_WIDTH = 4.5
 MIN_SPREAD = 0.02
 SYMBOLS = "#*$%&|<>"
+# More languages than this are joined by a shuffle; so many bands take about 10 MB.
+MAX_BANDS = 100_000
 
 _PAD = b"\n" * (ORDER - 1)
 
@@ -178,8 +180,8 @@ def _measure(texts: list[str], model: KneserNey) -> pd.DataFrame:
         "perplexity": perplexity})
 
 
-def measure(docs: DataFrame) -> DataFrame:
-    """Add ``quality``: each text's word and line counts, and its perplexity per byte.
+def measure(docs: DataFrame, column: str = "quality") -> DataFrame:
+    """Add ``column``: each text's word and line counts, and its perplexity per byte.
 
     The model is counted over all of ``docs``. Null and empty texts have no
     words and a null perplexity.
@@ -194,11 +196,11 @@ def measure(docs: DataFrame) -> DataFrame:
         parts = [_measure(column[a:b], model.value) for a, b in chunks(column)]
         return pd.concat(parts or [_measure([], model.value)], ignore_index=True)
 
-    return docs.withColumn("quality", quality("text"))
+    return docs.withColumn(column, quality("text"))
 
 
-def judge(docs: DataFrame, scratch: Scratch) -> DataFrame:
-    """Add ``quality`` (the measures, ``base_failed``, the language's band, ``kept``) to each row.
+def judge(docs: DataFrame, scratch: Scratch, column: str = "quality") -> DataFrame:
+    """Add ``column`` (the measures, ``base_failed``, the language's band, ``kept``) to each row.
 
     A document fails the plain rules with fewer than 50 words, or when more
     than half of its words lie in three-word runs that it repeats. The others
@@ -207,28 +209,39 @@ def judge(docs: DataFrame, scratch: Scratch) -> DataFrame:
     rules, widened by 4.5 times the distance between them on either side.
     Unusual text falls above the band, monotonous text below. Documents
     without a language share a band. Other columns and repeated rows stay; a
-    column called ``quality`` is replaced.
+    column that already has the name is replaced.
     """
-    failed = ((F.col("quality.n_words") < MIN_WORDS)
-              | (100 * F.col("quality.n_repeat_words")
-                 > MAX_REPEAT_PERCENT * F.col("quality.n_words")))
+    def field(name: str) -> Column:
+        return F.col(column)[name]
+
+    failed = ((field("n_words") < MIN_WORDS)
+              | (100 * field("n_repeat_words") > MAX_REPEAT_PERCENT * field("n_words")))
     language = F.coalesce(F.col("lang"), F.lit(""))
-    measured = scratch.save(measure(docs).withColumn(
-        "quality", F.col("quality").withField("base_failed", failed)), "measured")
-    log = F.ln("quality.perplexity")
-    bands = (measured.where("not quality.base_failed").groupBy(language.alias("band_lang"))
-             .agg(F.percentile_approx(log, [0.25, 0.75], 1000).alias("q")))
+    measured = scratch.save(measure(docs, column).withColumn(
+        column, F.col(column).withField("base_failed", failed)), "measured")
+    log = F.ln(field("perplexity"))
+    quartiles = F.percentile_approx(log, [0.25, 0.75], 1000)
+    bands = measured.where(~field("base_failed")).groupBy(language.alias("of")).agg(quartiles.alias("q"))
     spread = BAND_WIDTH * F.greatest(F.col("q")[1] - F.col("q")[0], F.lit(MIN_SPREAD))
-    bands = bands.select("band_lang", F.exp(F.col("q")[0] - spread).alias("band_low"),
-                         F.exp(F.col("q")[1] + spread).alias("band_high"))
-    inside = F.col("quality.perplexity").between(F.col("band_low"), F.col("band_high"))
-    return (measured.join(bands, language == F.col("band_lang"), "left")
-            .withColumn("quality", F.col("quality")
-                        .withField("band_low", F.col("band_low"))
-                        .withField("band_high", F.col("band_high"))
-                        .withField("kept", ~F.col("quality.base_failed")
-                                   & F.coalesce(inside, F.lit(False))))
-            .drop("band_lang", "band_low", "band_high"))
+    bands = scratch.save(bands.select("of", F.struct(
+        F.exp(F.col("q")[0] - spread).alias("low"), F.exp(F.col("q")[1] + spread).alias("high")).alias("band")), "bands")
+    name = free_name(measured.columns, "band")
+    bands = bands.select(F.col("of").alias(f"{name}_of"), F.col("band").alias(name))
+    # With the bands on every worker, texts stay where they are.
+    if bands.count() <= MAX_BANDS:
+        bands = F.broadcast(bands)
+    low, high = F.col(name)["low"], F.col(name)["high"]
+    inside = F.coalesce(field("perplexity").between(low, high), F.lit(False))
+    return (measured.join(bands, language == F.col(f"{name}_of"), "left")
+            .withColumn(column, F.col(column).withField("band_low", low).withField("band_high", high)
+                        .withField("kept", ~field("base_failed") & inside))
+            .select(*measured.columns))
+
+
+def keep_good(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``judge`` keeps, with all their columns as they were."""
+    column = free_name(docs.columns, "quality")
+    return judge(docs, Scratch(docs.sparkSession), column).where(F.col(column)["kept"]).select(*docs.columns)
 
 
 def quality_report(docs: DataFrame) -> DataFrame:

@@ -107,13 +107,21 @@ def hash_words(texts: list[str], fold_case: bool = True) -> Words:
     return Words(hash_runs((_FOLDED if fold_case else _VALUE)[data], starts), bounds)
 
 
-def chunks(texts: list[str]) -> Iterator[tuple[int, int]]:
+def chunks(texts: list[str | None]) -> Iterator[tuple[int, int]]:
     """Split the texts into runs of about CHUNK_BYTES, so that arrays stay small."""
     start = size = 0
     for i, text in enumerate(texts):
-        size += len(text)
+        size += len(text or "")
         if size >= CHUNK_BYTES:
             yield start, i + 1
             start, size = i + 1, 0
     if start < len(texts):
         yield start, len(texts)
+
+
+def free_name(columns: list[str], name: str) -> str:
+    """``name``, with underscores before it until no column is called so."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

@@ -15,8 +15,7 @@ from cellflow.llm.scratch import Scratch
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality rules or their language's perplexity band reject."""
-    judged = perplexity.judge(docs, Scratch(spark))
-    return judged.where("quality.kept").select(*docs.columns)
+    return perplexity.keep_good(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
