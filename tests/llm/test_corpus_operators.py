@@ -10,6 +10,8 @@ import zlib
 
 import numpy as np
 import pytest
+import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -105,7 +107,7 @@ def test_encoding_round_trip_and_joins(docs):
     rng = random.Random(2)
     for letters in ("a", "the tion", "éß", "0-_"):
         data = "".join(rng.choice(letters) for _ in range(200)).encode()
-        assert encoder.encode(data) == encoder.merge(data)
+        assert encoder.encode(data) == encoder.leaf(data)
 
 
 def test_near_duplicates_match_all_pairs(docs):
@@ -218,3 +220,48 @@ def test_mix_meets_each_target(docs):
 
 def test_tokenizer_folder_is_set():
     assert os.environ["TOKENIZER_DIR"]
+
+
+def test_token_ids_match_whole_texts(spark):
+    """Odd white space, marks that join letters, reserved tokens in the text and very long words."""
+    texts = ["Kİ, x\x1cy <|endoftext|>a b<|startoftext|> İ! \x85 \xa0é", "x" * 5000 + "é" * 700 + " ΣΑΣ. ABC, Abc,",
+             "aaaa" * 3000, " ́a  \n\n b", "", None, *made_texts()]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    folder = os.environ["TOKENIZER_DIR"]
+    words = Tokenizer.from_file(f"{folder}/{token_files.TOKENIZER_FILE}")
+    got = {r["doc_id"]: r["ids"] for r in token_files.with_token_ids(docs).collect()}
+    assert got == {i: [*words.encode(t or "", add_special_tokens=False).ids, 1] for i, t in enumerate(texts)}
+    with open(bpe.ranks_path(), "rb") as f:
+        ranks = bpe.Encoder(f.read()).ranks
+    plain = tiktoken.Encoding("plain", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    got = {r["doc_id"]: r["ids"] for r in bpe.encode(docs).collect()}
+    assert got == {i: plain.encode_ordinary(t or "") for i, t in enumerate(texts)}
+
+
+def test_masking_takes_linear_time_and_keeps_the_rest(spark):
+    text = " ".join(f"é user{i}@mail.example.com +1 (555) 010-0199" for i in range(3000))
+    docs = spark.createDataFrame([(1, text, "own")], "doc_id long, text string, spans string")
+    row = personal_data.mask_personal_data(docs).first()
+    assert row["text"] == " ".join(["é [EMAIL] [PHONE]"] * 3000) and row["spans"] == "own"
+
+
+def test_stages_return_clashing_columns_untouched(spark, docs):
+    clashing = docs.selectExpr("*", "'a' as band_low", "'b' as band", "'c' as kept_id", "'d' as _quality")
+    clashing = clashing.withColumn("quality", F.lit("mine"))
+    for stage in (corpus_pipeline.keep_good_text, corpus_pipeline.keep_one_of_each_group):
+        kept = stage(spark, clashing, "")
+        assert kept.columns == clashing.columns
+        rows = kept.select("quality", "band_low", "band", "kept_id", "_quality").distinct().collect()
+        assert [tuple(r) for r in rows] == [("mine", "a", "b", "c", "d")]
+
+
+def test_pipeline_on_made_documents(spark, docs, tmp_path):
+    docs.drop("ids", "quality").write.parquet(str(tmp_path / "documents.parquet"))
+    coded = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert coded and all(r["decodes"] and r["n_tokens"] == len(r["ids"]) for r in coded)
+    # Of documents 0, 24, 25 (equal) and 26 (one word differs), one at most is left; short ones are gone.
+    kept = {r["doc_id"] for r in coded}
+    assert len(kept & {0, 24, 25, 26}) <= 1 and kept <= set(range(27)) | {31, 33}
+    (spark.createDataFrame([], docs.drop("ids", "quality").schema)
+     .write.parquet(str(tmp_path / "none" / "documents.parquet")))
+    assert corpus_pipeline.run(spark, str(tmp_path / "none")).count() == 0
