@@ -7,6 +7,8 @@ completed by running it again, with no row lost or doubled.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,6 +23,7 @@ from cellflow.plans import inputs as io
 from cellflow.plans import jobs
 from cellflow.session import output_dir
 from cellflow.sources import catalog as cat
+from cellflow.sources import exports as ex
 from cellflow.sources import traces as tr
 
 LAYER_PARTITIONS = ["dataset", "hour", "radio", "metric"]
@@ -50,6 +53,47 @@ def read_cell_extract(spark: SparkSession, tables_dir: str, path: str | None = N
     return cat.read_cell_extract(spark, path)
 
 
+# ---------------------------------------------------------------- raw exports
+
+
+def import_cell_exports(spark: SparkSession, tables_dir: str, path: str | None = None,
+                        quarantine_path: str | None = None) -> DataFrame:
+    """Write the catalog as one export file per network, then load the files as a user receives them.
+
+    Returns the cells of all valid lines with their file and line number; the
+    others go to ``quarantine_path`` with file, line number and reason.
+    """
+    path = path or output_dir(spark, tables_dir, "cell_exports")
+    ex.write_catalog_exports(io.catalog(spark, tables_dir), path)
+    return load_cell_exports(spark, path, quarantine_path or output_dir(spark, tables_dir, "cell_export_rejects"))
+
+
+def load_cell_exports(spark: SparkSession, path: str | list[str], quarantine_path: str) -> DataFrame:
+    """Cells of export files that are already there; see ``import_cell_exports``."""
+    checked = cat.validate_catalog(ex.read_catalog_exports(spark, path))
+    _replace(checked.where("reason is not null").select("src_file", "line_no", "cell", "reason"), quarantine_path)
+    return checked.where("reason is null").select(
+        "src_file", "line_no", F.col("cell").alias("cell_id"), F.col("lat_v").alias("lat"),
+        F.col("lon_v").alias("lon"), F.col("range_v").alias("range_m"), "radio")
+
+
+def import_trace_exports(spark: SparkSession, tables_dir: str, path: str | None = None,
+                         quarantine_path: str | None = None) -> DataFrame:
+    """Write all four traces as raw exports, then load them by column position into one samples table.
+
+    Lines that give no sample go to ``quarantine_path``, by dataset, with the reason.
+    """
+    path = path or output_dir(spark, tables_dir, "trace_exports")
+    quarantine_path = quarantine_path or output_dir(spark, tables_dir, "trace_export_rejects")
+    loaded = []
+    for d in params.DATASETS:
+        ex.write_trace_export(io.raw_trace(spark, tables_dir, d), f"{path}/{d}")
+        raw = ex.read_trace_export(spark, f"{path}/{d}", d)
+        _replace(tr.rejects(raw, d), f"{quarantine_path}/dataset={d}")
+        loaded.append(tr.samples(raw, d).select(F.lit(d).alias("dataset"), *tr.SAMPLE_COLUMNS))
+    return reduce(DataFrame.unionByName, loaded)
+
+
 # ---------------------------------------------------------------- trace landing
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from cellflow import params
 from cellflow.functions.geo import inside_region
 from cellflow.functions.parse import parse_number
+from cellflow.sources.exports import READ_OPTIONS, WRITE_OPTIONS
 
 CATALOG_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()),
@@ -36,51 +37,14 @@ CATALOG_SCHEMA = T.StructType([
     T.StructField("avg_signal", T.IntegerType()),
 ])
 
-# Columns of one line of a catalog export file, in file order.
-EXPORT_COLUMNS = ["radio", "mcc", "net", "area", "cell", "unit", "lon", "lat", "range_m",
-                  "samples", "changeable", "created", "updated", "avg_signal"]
-
 CELL_COLUMNS = ["cell_seq", "cell_id", "lat", "lon", "range_m", "radio"]
 
-# Line ids of different export files are kept apart by this stride.
-_FILE_STRIDE = 1 << 44
-
 
 def read_cell_catalog(spark: SparkSession, path: str) -> DataFrame:
     """Read the catalog table (Parquet) with its explicit schema."""
     return spark.read.schema(CATALOG_SCHEMA).parquet(path)
 
 
-def read_cell_catalog_csv(spark: SparkSession, paths: Sequence[str],
-                          header: bool = True) -> DataFrame:
-    """Read catalog export files (CSV) into the catalog table's shape.
-
-    Files are read in the order given, each skipping its header line. Every
-    line gets a ``line_id`` that ascends in input order: the file's position,
-    then the byte offset of its split, then the line's position in the split.
-    """
-    schema = T.StructType([T.StructField(c, CATALOG_SCHEMA[c].dataType) for c in EXPORT_COLUMNS])
-    parts = []
-    for index, path in enumerate(paths):
-        df = (spark.read.schema(schema)
-              .option("header", header).option("quote", "")
-              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-              .option("mode", "PERMISSIVE")
-              .csv(path)
-              .select("*", F.col("_metadata.file_name").alias("src_file"),
-                      F.col("_metadata.file_block_start").alias("_block"),
-                      F.monotonically_increasing_id().alias("_mono")))
-        split = Window.partitionBy("src_file", "_block").orderBy("_mono")
-        df = df.withColumn(
-            "line_id",
-            F.lit(index * _FILE_STRIDE) + F.col("_block") + F.row_number().over(split) - 1)
-        parts.append(df.select(*CATALOG_SCHEMA.fieldNames()))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
 def validate_catalog(catalog: DataFrame) -> DataFrame:
     """Every catalog line with its parsed numbers and the first failed field.
 
@@ -176,16 +140,10 @@ def write_cell_extract(catalog: DataFrame, path: str,
     """
     (extract_lines(catalog, region)
      .orderBy("line_id")
-     .write.mode("overwrite")
-     .option("header", False)
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(path))
+     .write.mode("overwrite").options(header="false", **WRITE_OPTIONS).csv(path))
 
 
 def read_cell_extract(spark: SparkSession, path: str) -> DataFrame:
     """Read an extract back as cells, by position and without a second geofence."""
-    raw = (spark.read.schema(CATALOG_SCHEMA)
-           .option("header", False)
-           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .csv(path))
+    raw = spark.read.schema(CATALOG_SCHEMA).options(header="false", **READ_OPTIONS).csv(path)
     return catalog_cells(raw)

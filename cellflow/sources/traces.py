@@ -47,31 +47,17 @@ def read_trace_table(spark: SparkSession, path: str, dataset: str) -> DataFrame:
     return spark.read.schema(TRACE_SCHEMAS[params.check_dataset(dataset)]).parquet(path)
 
 
-def read_trace_csv(spark: SparkSession, path: str, dataset: str) -> DataFrame:
-    """Read a headerless trace export (CSV) into the trace table's shape.
-
-    Fields are taken by position; coordinates that are no number become null.
-    """
-    schema = TRACE_SCHEMAS[params.check_dataset(dataset)]
-    text = T.StructType([T.StructField(f.name, _S) for f in schema.fields])
-    raw = (spark.read.schema(text).option("header", False).option("quote", "")
-           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .csv(path))
-    return raw.select(*[F.col(f.name) if f.dataType == _S
-                        else F.col(f.name).try_cast(f.dataType).alias(f.name)
-                        for f in schema.fields])
-
-
 def _finite(c: F.Column) -> F.Column:
     return c.isNotNull() & (F.abs(c) < F.lit(float("inf")))
 
 
-def validate_trace(raw: DataFrame, dataset: str) -> DataFrame:
+def validate_trace(raw: DataFrame, dataset: str, carry: tuple[str, ...] = ()) -> DataFrame:
     """Every trace row with ``raw_time``, ``day``, ``sec``, ``hour`` and ``reason``.
 
     Trucks carry ``<date> <time>``: the stamp must split into exactly two
     tokens on white space, and the first is kept as ``day``. For the other
-    traces ``day`` is null. ``reason`` is null for a valid row.
+    traces ``day`` is null. ``reason`` is null for a valid row. ``carry``
+    names further columns to keep.
     """
     tcol = F.col(time_column(dataset))
     if dataset == "truck":
@@ -83,14 +69,14 @@ def validate_trace(raw: DataFrame, dataset: str) -> DataFrame:
     # copied into every condition, so each row's text is parsed once.
     parsed = F.inline(F.array(F.struct(day.alias("day"),
                                        parse_time_of_day(time_text).alias("sec"))))
-    checked = raw.select("entity_id", tcol.alias("raw_time"), "lat", "lon", parsed)
+    checked = raw.select("entity_id", tcol.alias("raw_time"), "lat", "lon", *carry, parsed)
     sec = F.col("sec")
     reason = (F.when(sec.isNull(), "time")
               .when(~_finite(F.col("lat")), "lat")
               .when(~_finite(F.col("lon")), "lon"))
     return checked.select("entity_id", "raw_time", "lat", "lon", "day", "sec",
                           F.floor(sec / 3600).cast("int").alias("hour"),
-                          reason.alias("reason"))
+                          reason.alias("reason"), *carry)
 
 
 def samples(raw: DataFrame, dataset: str, hour: int | None = None) -> DataFrame:
@@ -114,22 +100,10 @@ def truck_samples(raw: DataFrame) -> DataFrame:
             .select("entity_id", "day", "sec", "hour", "lat", "lon"))
 
 
-def read_samples(spark: SparkSession, path: str, dataset: str,
-                 hour: int | None = None) -> DataFrame:
-    """Read a trace table and return its valid samples for one hour or all."""
-    return samples(read_trace_table(spark, path, dataset), dataset, hour)
-
-
-def read_landed_samples(spark: SparkSession, path: str, dataset: str,
-                        hour: int | None = None) -> DataFrame:
-    """Samples from a landed table stored by dataset and hour.
-
-    Filters on the partition columns, so only the chosen folders are read.
-    """
-    df = spark.read.parquet(path).where(F.col("dataset") == params.check_dataset(dataset))
-    if params.check_hour(hour) is not None:
-        df = df.where(F.col("hour") == hour)
-    return df.select(*[F.col(c).cast(SAMPLE_SCHEMA[c].dataType) for c in SAMPLE_COLUMNS])
+def taxi_occupancy(raw: DataFrame) -> DataFrame:
+    """Valid taxi rows as ``entity_id, sec, occupied``."""
+    return (validate_trace(raw, "taxi", ("occupied",)).where(F.col("reason").isNull())
+            .select("entity_id", "sec", "occupied"))
 
 
 def quality_summary(raw: DataFrame, dataset: str) -> DataFrame:
