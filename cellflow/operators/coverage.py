@@ -240,6 +240,27 @@ def serving_cell(coverage: DataFrame,
         *keys, "best.cell_id", "best.cell_seq", "best.dist_m")
 
 
+def outage_takeovers(samples: DataFrame, grid: CellGrid) -> DataFrame:
+    """If each cell failed alone: which cells would take over its users, per hour.
+
+    Returns ``cell_id, hour, takeover_cell, times, users``, with a null
+    ``takeover_cell`` where no other cell covers the user. All rows of a
+    failing cell's id go with it. The next nearest cell can be any of those
+    that cover a time, so the coverage join runs again without the serving
+    cell. Both joins keep one row per time before they shuffle.
+    """
+    keys = ["entity_id", "sec", "hour"]
+    own = serving_cell(grid.pairs(samples)).select(*keys, F.col("cell_id").alias("own")).checkpoint()
+    others = grid.pairs(samples.join(own, keys)).where("cell_id <> own")
+    next_best = F.struct("dist_m", "cell_seq", "cell_id")
+    # Rows without a candidate keep the times that only one cell covers.
+    rows = others.select(*keys, "own", next_best.alias("next")).unionByName(
+        own.select(*keys, "own", F.lit(None).cast("struct<dist_m:double,cell_seq:bigint,cell_id:string>").alias("next")))
+    moved = rows.groupBy(*keys, "own").agg(F.min("next").alias("next"))
+    return (moved.groupBy(F.col("own").alias("cell_id"), "hour", F.col("next.cell_id").alias("takeover_cell"))
+            .agg(F.count("*").alias("times"), F.count_distinct("entity_id").alias("users")))
+
+
 def coverage_depth(samples: DataFrame, coverage: DataFrame) -> DataFrame:
     """Distinct covering cells per (entity, time) key, zero for uncovered keys."""
     keys = ["entity_id", "sec", "hour"]

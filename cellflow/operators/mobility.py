@@ -9,9 +9,10 @@ one entity and day at most 86,400, whatever the trace volume.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellflow.functions.geo import haversine_m
 from cellflow.operators.components import connected_components
 
 HANDOVER_COLUMNS = ["entity_id", "sec", "hour", "from_cell", "to_cell"]
@@ -89,6 +90,91 @@ def dwell_times(serving: DataFrame, entity_keys: tuple[str, ...] = ("entity_id",
         F.count(still).alias("open_stays"), F.avg(still).alias("open_mean_sec"))
 
 
+def commuter_flows(serving: DataFrame, night: tuple[int, int] = (0, 5),
+                   day: tuple[int, int] = (9, 16)) -> DataFrame:
+    """Users per (home_cell, work_cell): where they are most often at night and by day.
+
+    Both spans of hours include their ends. Ties go to the smaller cell id;
+    users without rows in one of the spans are left out.
+    """
+    def most(times: str) -> Column:
+        return F.min(F.when(F.col(times) > 0, F.struct((-F.col(times)).alias("n"), "cell_id")))
+
+    per_cell = serving.groupBy("entity_id", "cell_id").agg(
+        F.count_if(F.col("hour").between(*night)).alias("nights"),
+        F.count_if(F.col("hour").between(*day)).alias("days"))
+    return (per_cell.groupBy("entity_id").agg(most("nights").alias("home"), most("days").alias("work"))
+            .where("home is not null and work is not null")
+            .groupBy(F.col("home.cell_id").alias("home_cell"), F.col("work.cell_id").alias("work_cell"))
+            .agg(F.count("*").alias("users")))
+
+
+def user_encounters(serving: DataFrame, gap: int = 60,
+                    entity_keys: tuple[str, ...] = ("entity_id",)) -> DataFrame:
+    """Per (cell_id, hour of the earlier time): pairs of users served within ``gap`` seconds, and users in them.
+
+    Times are dealt into slots as long as the gap, so that a time only meets
+    those of its own and the next slot. A crowded cell is thereby many small
+    groups, and a group that is still large is split by adaptive execution.
+    ``entity_keys`` beyond the id, such as a day, must agree for two users to meet.
+    """
+    apart = [k for k in entity_keys if k != "entity_id"]
+    slot = F.floor(F.col("sec") / max(gap, 1))
+    times = serving.select("cell_id", "sec", "hour", "entity_id", *apart)
+    first = times.withColumn("slot", F.explode(F.array(slot, slot + 1)))
+    later = times.select("cell_id", *apart, slot.alias("slot"), F.col("sec").alias("then"), F.col("entity_id").alias("other"))
+    met = (first.join(later, ["cell_id", *apart, "slot"])
+           .where(F.col("then").between(F.col("sec"), F.col("sec") + gap) & (F.col("other") != F.col("entity_id"))))
+    pairs = met.select("cell_id", "hour", *apart, F.least("entity_id", "other").alias("a"),
+                       F.greatest("entity_id", "other").alias("b")).distinct()
+    users = pairs.select("cell_id", "hour", F.explode(F.array(F.struct(*apart, F.col("a").alias("id")),
+                                                              F.struct(*apart, F.col("b").alias("id")))).alias("user"))
+    # Every pair stands for two rows here.
+    return users.groupBy("cell_id", "hour").agg(F.floor(F.count("*") / 2).alias("pairs"),
+                                                F.count_distinct("user").alias("users"))
+
+
+def taxi_trips(raw: DataFrame, serving: DataFrame) -> DataFrame:
+    """Trips with a passenger between two free times, and the cells that serve their ends.
+
+    ``raw`` is the checked taxi trace with ``entity_id, sec, occupied``. Rows
+    of one second are one time, occupied if any of them is. Trips that the
+    start or end of a taxi's data cuts off are left out.
+    """
+    times = (raw.where("occupied is not null").groupBy("entity_id", "sec")
+             .agg(F.max(F.col("occupied") == 1).alias("busy")))
+    w = Window.partitionBy("entity_id").orderBy("sec")
+    # A trip is named by the free times before it.
+    runs = times.select("entity_id", "sec", "busy", F.count_if(~F.col("busy")).over(w).alias("run"),
+                        F.lead("busy").over(w).alias("next"))
+    trips = (runs.where("busy and run > 0").groupBy("entity_id", "run")
+             .agg(F.min("sec").alias("start_sec"), F.max("sec").alias("end_sec"), F.count("*").alias("times"),
+                  F.bool_or(~F.col("next")).alias("ended")).where("ended"))
+    cells = serving.select("entity_id", "sec", "cell_id")
+    for end, cell in (("start_sec", "from_cell"), ("end_sec", "to_cell")):
+        trips = trips.join(cells.withColumnsRenamed({"sec": end, "cell_id": cell}), ["entity_id", end], "left")
+    return trips.select("entity_id", "start_sec", "end_sec", "times", "from_cell", "to_cell")
+
+
+def speed_check(samples: DataFrame, limit: float = 200.0, day_keys: tuple[str, ...] = ()) -> DataFrame:
+    """Per entity: times, clashing positions, and moves faster than ``limit`` km/h.
+
+    A time with several positions is a clash, and moves lead over it. With
+    ``day_keys`` no move joins two days.
+    """
+    times = samples.groupBy("entity_id", *day_keys, "sec").agg(
+        F.min(F.struct("lat", "lon")).alias("low"), F.max(F.struct("lat", "lon")).alias("high"))
+    clash = F.col("low") != F.col("high")
+    # A whole day has at most 86,400 times. Clashes form a sequence of their own.
+    before = F.lag(F.struct("sec", "low")).over(Window.partitionBy("entity_id", *day_keys, "clash").orderBy("sec"))
+    steps = times.withColumn("clash", clash).withColumn("before", before)
+    metres = haversine_m(F.col("before.low.lat"), F.col("before.low.lon"), F.col("low.lat"), F.col("low.lon"))
+    kmh = F.when(~F.col("clash"), metres / (F.col("sec") - F.col("before.sec")) * 3.6)
+    return steps.select("entity_id", "clash", kmh.alias("kmh")).groupBy("entity_id").agg(
+        F.count("*").alias("times"), F.count_if("clash").alias("clashes"), F.count("kmh").alias("moves"),
+        F.count_if(F.col("kmh") > limit).alias("fast_moves"), F.max("kmh").alias("max_kmh"))
+
+
 def entity_hourly_handovers(handovers: DataFrame) -> DataFrame:
     """Events and distinct cells left per (entity_id, hour)."""
     return (handovers.groupBy("entity_id", "hour")

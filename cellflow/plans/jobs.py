@@ -11,10 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellflow import params
+from cellflow.operators import areas as ar
 from cellflow.operators import coverage as cov
 from cellflow.operators import layers as lay
 from cellflow.operators import load
 from cellflow.operators import mobility as mob
+from cellflow.operators import routes
+from cellflow.operators.importance import importance
+from cellflow.operators.overlap import coverage_overlap
+from cellflow.operators.profiles import profile_clusters
 from cellflow.plans import inputs as io
 from cellflow.sources import catalog as cat
 from cellflow.sources import traces as tr
@@ -371,6 +376,67 @@ def cell_dwell_times(spark: SparkSession, tables_dir: str, dataset: str = "phone
     return mob.dwell_times(*_whole_day_serving(spark, tables_dir, dataset))
 
 
+def cell_outage_takeover(spark: SparkSession, tables_dir: str, dataset: str = "phone") -> DataFrame:
+    """Which cells would take over each cell's users if it failed, and how many would lose coverage."""
+    return cov.outage_takeovers(io.samples(spark, tables_dir, dataset, None), io.grid(spark, tables_dir))
+
+
+def commuter_flows(spark: SparkSession, tables_dir: str, dataset: str = "phone",
+                   night: tuple[int, int] = (0, 5), day: tuple[int, int] = (9, 16)) -> DataFrame:
+    """How many users spend the night near one cell and the working day near another."""
+    return mob.commuter_flows(io.serving(spark, tables_dir, dataset, None), night, day)
+
+
+def user_encounters(spark: SparkSession, tables_dir: str, dataset: str = "phone", gap: int = 60) -> DataFrame:
+    """How many pairs of users meet on each cell in each hour."""
+    serving, users = _whole_day_serving(spark, tables_dir, dataset)
+    return mob.user_encounters(serving, gap, users)
+
+
+def cell_importance(spark: SparkSession, tables_dir: str, dataset: str = "phone", damping: float = 0.85) -> DataFrame:
+    """Cells ranked by the handovers that lead to them from cells that matter."""
+    pairs = handover_pairs(spark, tables_dir, dataset).withColumnsRenamed({"from_cell": "src", "to_cell": "dst"})
+    return importance(pairs, damping).withColumnRenamed("node", "cell_id")
+
+
+def cell_profile_clusters(spark: SparkSession, tables_dir: str, dataset: str = "phone", k: int = 4) -> DataFrame:
+    """Cells grouped by the shape of their daily load: residential, business and transit areas."""
+    return profile_clusters(cell_user_profiles(spark, tables_dir, dataset), k)
+
+
+def frequent_routes(spark: SparkSession, tables_dir: str, dataset: str = "phone", min_users: int = 3) -> DataFrame:
+    """Sequences of serving cells that several users pass: the main corridors of movement."""
+    serving, users = _whole_day_serving(spark, tables_dir, dataset)
+    return routes.frequent_routes(serving, min_users, users)
+
+
+def cell_coverage_overlap(spark: SparkSession, tables_dir: str, dataset: str = "phone",
+                          hour: int | None = None) -> DataFrame:
+    """For each pair of cells, the share of their covered samples that both cover, to find redundant cells."""
+    return coverage_overlap(io.samples(spark, tables_dir, dataset, hour), io.region_cells(spark, tables_dir))
+
+
+def area_hourly_users(spark: SparkSession, tables_dir: str, dataset: str = "phone",
+                      areas: DataFrame | None = None) -> DataFrame:
+    """Users per hour in each of many areas; without ``areas``, in one around each cell."""
+    if areas is None:
+        areas = ar.surroundings(io.first_positions(spark, tables_dir))
+    return ar.area_hourly_users(io.samples(spark, tables_dir, dataset, None), areas)
+
+
+def taxi_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passenger trips of taxis, with the cells near which they begin and end."""
+    return mob.taxi_trips(tr.taxi_occupancy(io.raw_trace(spark, tables_dir, "taxi")),
+                          io.serving(spark, tables_dir, "taxi", None))
+
+
+def trace_speed_check(spark: SparkSession, tables_dir: str, dataset: str = "phone", limit: float = 200.0) -> DataFrame:
+    """Ids whose trace cannot be one device: clashing positions or impossible speeds."""
+    if dataset == "truck":
+        return mob.speed_check(read_truck_trace(spark, tables_dir), limit, ("day",))
+    return mob.speed_check(io.samples(spark, tables_dir, dataset, None), limit)
+
+
 def dataset_cell_hourly_handovers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Handovers per cell left and hour for all four traces, tagged by dataset."""
     g = io.grid(spark, tables_dir)
