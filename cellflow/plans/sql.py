@@ -377,6 +377,13 @@ SELECT entity_id AS id, lat, lon, {_POS_XY['x_px']} AS x_px, {_POS_XY['y_px']} A
 MAP_LAYER_SQL = (f"SELECT *, 'phone' AS dataset, 8 AS hour, CAST(NULL AS VARCHAR) AS radio, "
                  f"'users' AS metric FROM ({USERS_MAP_LAYER_SQL})")
 
+STORED_CATALOG_SQL = """
+SELECT line_id, src_file, radio, mcc, net, area, cell, unit, lon, lat, range_m, samples, changeable,
+       created, updated, avg_signal
+FROM cell_catalog
+QUALIFY row_number() OVER (PARTITION BY radio, mcc, net, area, cell ORDER BY updated DESC, line_id DESC) = 1
+"""
+
 QUERIES: dict[str, str] = {
     "catalog_cells": CATALOG_CELLS_SQL,
     "catalog_rejects": CATALOG_REJECTS_SQL,
@@ -433,5 +440,6 @@ QUERIES: dict[str, str] = {
     "handovers_map_layer_linear": HANDOVERS_MAP_LAYER_LINEAR_SQL,
     "positions_map_layer": POSITIONS_MAP_LAYER_SQL,
     "map_layer": MAP_LAYER_SQL,
+    "catalog_merge": STORED_CATALOG_SQL,
 }
 QUERIES = {k: v for k, v in QUERIES.items() if v is not None}

@@ -94,6 +94,63 @@ def import_trace_exports(spark: SparkSession, tables_dir: str, path: str | None
     return reduce(DataFrame.unionByName, loaded)
 
 
+# ---------------------------------------------------------------- stored catalog
+
+# Exports that ``catalog_merge`` splits the catalog into, by time of update.
+CATALOG_EXPORTS = 4
+
+
+def _last_merge(spark: SparkSession, path: str) -> int:
+    """The number of finished merges at ``path``."""
+    try:
+        merges = spark.read.schema("merge long").parquet(f"{path}/merges")
+    except AnalysisException:
+        return 0
+    return merges.agg(F.max("merge")).first()[0] or 0
+
+
+def read_stored_catalog(spark: SparkSession, path: str) -> DataFrame:
+    """The catalog at ``path`` as the last finished merge left it; without one it is empty."""
+    last = _last_merge(spark, path)
+    if not last:
+        return spark.createDataFrame([], cat.CATALOG_SCHEMA)
+    return cat.read_cell_catalog(spark, f"{path}/copy={last % 2}")
+
+
+def merge_catalog(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
+    """Merge catalog lines into the catalog stored at ``path``; return what is stored then.
+
+    A newer line replaces the stored one of the same cell; other cells stay.
+    Two copies take turns: a merge reads the current one and replaces the
+    other, which counts only once it is whole. A merge that was stopped has
+    changed nothing, and repeating one that finished changes nothing either.
+    Only one merge at a time may write to a path, and a returned catalog can
+    be read until the merge after the next begins.
+    """
+    merge = _last_merge(spark, path) + 1
+    stored = read_stored_catalog(spark, path)
+    _replace(cat.newest_lines(stored.unionByName(lines.select(*stored.columns))), f"{path}/copy={merge % 2}")
+    spark.createDataFrame([(merge,)], "merge long").coalesce(1).write.mode("append").parquet(f"{path}/merges")
+    return read_stored_catalog(spark, path)
+
+
+def catalog_merge(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Bring a stored catalog up to date with the catalog's lines, export by export.
+
+    The lines arrive as they were updated: each export holds those of one span
+    of time, and the spans are equally long.
+    """
+    path = path or output_dir(spark, tables_dir, "stored_catalog")
+    lines = io.catalog(spark, tables_dir)
+    first, last = lines.agg(F.min("updated"), F.max("updated")).first()
+    if first is None:
+        return merge_catalog(spark, lines, path)
+    span = (last - first) // CATALOG_EXPORTS + 1
+    for start in range(first, last + 1, span):
+        stored = merge_catalog(spark, lines.where(F.col("updated").between(start, start + span - 1)), path)
+    return stored
+
+
 # ---------------------------------------------------------------- trace landing
 
 

@@ -125,6 +125,22 @@ def duplicate_ids(cells: DataFrame) -> DataFrame:
             .where(F.col("n_rows") >= 2))
 
 
+# What tells stored cells apart; ``cell`` alone repeats between networks and areas.
+IDENTITY = ("radio", "mcc", "net", "area", "cell")
+
+
+def newest_lines(catalog: DataFrame) -> DataFrame:
+    """Per cell identity, its line with the greatest ``updated``, then the greatest ``line_id``.
+
+    Applied to parts of a catalog and then to their union, in any order and
+    however often, it gives the same lines as applied to the whole.
+    """
+    order = ("updated", "line_id")
+    rest = [c for c in CATALOG_SCHEMA.fieldNames() if c not in (*order, *IDENTITY)]
+    return (catalog.groupBy(*IDENTITY).agg(F.max(F.struct(*order, *rest)).alias("newest"))
+            .select(*IDENTITY, "newest.*").select(*CATALOG_SCHEMA.fieldNames()))
+
+
 def extract_lines(catalog: DataFrame,
                   region: Sequence[tuple[float, float]] = params.REGION) -> DataFrame:
     """The raw catalog lines behind the region's cells, all columns as stored."""

@@ -8,7 +8,7 @@ from cellflow.plans import store
 
 from compare import duck, rows_diff
 
-WRITES = {"map_layer": store.map_layer}
+WRITES = {"map_layer": store.map_layer, "catalog_merge": store.catalog_merge}
 
 
 @pytest.mark.parametrize("name", sorted(oracle.QUERIES))
