@@ -185,6 +185,37 @@ def test_fingerprints_estimate_and_merge(spark):
     assert count == pytest.approx(3000, rel=0.3)
 
 
+def test_license_notices_in_usual_wordings(spark):
+    """Wrapped licence texts, other versions and verbs, and text that only speaks of licences."""
+    prose = " ".join(["Rivers carry sand and stones to the sea, where the waves sort them by weight."] * 30)
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and "
+           "associated documentation files (the \"Software\"), to deal\nin the Software without restriction.")
+    bsd = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted "
+           "provided that the following conditions are met:")
+    gpl = ("This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU "
+           "General Public License as published by\nthe Free Software Foundation, either version 3 of the License.")
+    cases = [(mit, ["mit"]), (bsd, ["bsd"]), (gpl, ["gpl"]), ("Licensed under the MIT License.", ["mit"]),
+             ("Licensed under CC BY-SA 3.0.", ["cc-by-sa"]), ("Text is available under CC BY-NC 2.0", ["cc-by-nc"]),
+             ("This file is distributed under\nthe Apache License, Version 2.0.", ["apache-2.0"]),
+             ("// SPDX-License-Identifier: MIT", ["mit"]),
+             ("under the terms of the GNU Lesser\nGeneral Public License", ["lgpl"]),
+             ("She renewed her driving license with permission of the court.", []), ("All rights reserved.", []),
+             ("A creative cook has a licence to use salt.", []), ("license " * 500, [])]
+    texts = [(f"{before}{notice}{after}", want) for notice, want in cases
+             for before, after in (("", ""), (f"{prose}\n\n", f"\n\n{prose}"), (f"{prose}\n", f"\n{prose}"))]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)] + [
+        (1000 + i, f"{i} {prose}") for i in range(100)], "doc_id long, text string")
+    got = {r["doc_id"]: r["licenses"] for r in licenses.scan_licenses(docs).collect()}
+    assert [(t[:60], got.pop(i)) for i, (t, _) in enumerate(texts)] == [(t[:60], want) for t, want in texts]
+    assert not any(got.values())
+
+
+def test_every_template_has_a_mention():
+    for text in (t for texts in licenses.TEMPLATES.values() for t in texts):
+        assert re.search(licenses.MENTION, text), text
+        assert any(re.search(licenses.MENTION_WORD, w) for w in licenses._template_words(text)), text
+
+
 def test_license_notices(docs):
     got = {r["doc_id"]: r["licenses"] for r in licenses.scan_licenses(docs).collect()}
     assert got[34] == ["mit"] and sum(map(bool, got.values())) == 1
