@@ -4,11 +4,18 @@ The model is a modified Kneser-Ney model over four symbols. A symbol is a
 UTF-8 byte folded into one of 64 classes, so there are at most 2**24 n-grams
 however large the corpus is: Spark counts them over all documents, and the
 finished model (at most about 200 MB, usually a few) can go to every worker.
+
+Each text gets two figures from the model: its perplexity per byte, and the
+bits that a word takes. Text without the short words that join sentences, such
+as menus, is hard to predict byte by byte; signs stuck to words are easy to
+predict but make every word dearer.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pandas as pd
@@ -21,8 +28,8 @@ from cellflow.llm.words import SPACES, chunks, free_name, hash_words
 ORDER = 4
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-# How many interquartile ranges a language's band reaches beyond its quartiles.
-BAND_WIDTH = 4.5
+# How many interquartile ranges a language's bands reach beyond its quartiles.
+BAND_WIDTH = 3.0
 MIN_SPREAD = 0.02
 SYMBOLS = "#*$%&|<>"
 # More languages than this are joined by a shuffle; so many bands take about 10 MB.
@@ -152,7 +159,8 @@ class KneserNey:
 
 
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-            "n_repeat_words long, perplexity double")
+            "n_repeat_words long, perplexity double, word_bits double")
+BANDED = ("perplexity", "word_bits")
 
 
 def _measure(texts: list[str], model: KneserNey) -> pd.DataFrame:
@@ -169,22 +177,25 @@ def _measure(texts: list[str], model: KneserNey) -> pd.DataFrame:
     keys, ends = ngrams(texts)
     bits = np.concatenate([[0.0], np.cumsum(model.log2(keys))])[ends]
     lines = [[x for x in t.split("\n") if x.strip("\t\x0b\x0c\r ")] for t in texts]
+    bits = -np.diff(bits)
     with np.errstate(invalid="ignore", divide="ignore"):
-        perplexity = np.exp2(-np.diff(bits) / np.diff(ends))
+        perplexity = np.exp2(bits / np.diff(ends))
+        word_bits = np.where(words.counts > 0, bits / words.counts, np.nan)
     return pd.DataFrame({
         "n_words": words.counts,
         "word_chars": [len(t) - sum(map(t.count, SPACES.decode())) for t in texts],
         "n_symbols": [sum(map(t.count, SYMBOLS)) for t in texts],
         "n_dup_lines": [len(x) - len(set(x)) for x in lines],
         "n_repeat_words": np.bincount(owner[covered], minlength=len(texts)),
-        "perplexity": perplexity})
+        "perplexity": perplexity,
+        "word_bits": word_bits})
 
 
 def measure(docs: DataFrame, column: str = "quality") -> DataFrame:
-    """Add ``column``: each text's word and line counts, and its perplexity per byte.
+    """Add ``column``: each text's word and line counts, perplexity per byte and bits per word.
 
     The model is counted over all of ``docs``. Null and empty texts have no
-    words and a null perplexity.
+    words, a null perplexity and null bits.
     """
     counts = count_ngrams(docs.select("text")).toPandas()
     model = docs.sparkSession.sparkContext.broadcast(
@@ -200,15 +211,15 @@ def measure(docs: DataFrame, column: str = "quality") -> DataFrame:
 
 
 def judge(docs: DataFrame, scratch: Scratch, column: str = "quality") -> DataFrame:
-    """Add ``column`` (the measures, ``base_failed``, the language's band, ``kept``) to each row.
+    """Add ``column`` (the measures, ``base_failed``, the language's bands, ``kept``) to each row.
 
     A document fails the plain rules with fewer than 50 words, or when more
     than half of its words lie in three-word runs that it repeats. The others
-    are kept if the logarithm of their perplexity lies within their language's
-    band: the quartiles over that language's documents that pass the plain
-    rules, widened by 4.5 times the distance between them on either side.
-    Unusual text falls above the band, monotonous text below. Documents
-    without a language share a band. Other columns and repeated rows stay; a
+    are kept if the logarithms of both their perplexity and their bits per word
+    lie within their language's bands: the quartiles over that language's
+    documents that pass the plain rules, widened by three times the distance
+    between them on either side. Unusual text falls above a band, monotonous
+    text below. Documents without a language share their bands. Other columns and repeated rows stay; a
     column that already has the name is replaced.
     """
     def field(name: str) -> Column:
@@ -219,23 +230,25 @@ def judge(docs: DataFrame, scratch: Scratch, column: str = "quality") -> DataFra
     language = F.coalesce(F.col("lang"), F.lit(""))
     measured = scratch.save(measure(docs, column).withColumn(
         column, F.col(column).withField("base_failed", failed)), "measured")
-    log = F.ln(field("perplexity"))
-    quartiles = F.percentile_approx(log, [0.25, 0.75], 1000)
-    bands = measured.where(~field("base_failed")).groupBy(language.alias("of")).agg(quartiles.alias("q"))
-    spread = BAND_WIDTH * F.greatest(F.col("q")[1] - F.col("q")[0], F.lit(MIN_SPREAD))
-    bands = scratch.save(bands.select("of", F.struct(
-        F.exp(F.col("q")[0] - spread).alias("low"), F.exp(F.col("q")[1] + spread).alias("high")).alias("band")), "bands")
+    quartiles = [F.percentile_approx(F.ln(field(m)), [0.25, 0.75], 1000).alias(m) for m in BANDED]
+    bands = measured.where(~field("base_failed")).groupBy(language.alias("of")).agg(*quartiles)
+
+    def band(m: str) -> Column:
+        spread = BAND_WIDTH * F.greatest(F.col(m)[1] - F.col(m)[0], F.lit(MIN_SPREAD))
+        return F.struct(F.exp(F.col(m)[0] - spread).alias("low"), F.exp(F.col(m)[1] + spread).alias("high")).alias(m)
+
+    bands = scratch.save(bands.select("of", F.struct(*map(band, BANDED)).alias("band")), "bands")
     name = free_name(measured.columns, "band")
     bands = bands.select(F.col("of").alias(f"{name}_of"), F.col("band").alias(name))
     # With the bands on every worker, texts stay where they are.
     if bands.count() <= MAX_BANDS:
         bands = F.broadcast(bands)
-    low, high = F.col(name)["low"], F.col(name)["high"]
-    inside = F.coalesce(field("perplexity").between(low, high), F.lit(False))
+    limits = {f"{m}_{side}": F.col(name)[m][side] for m in BANDED for side in ("low", "high")}
+    inside = reduce(and_, (field(m).between(limits[f"{m}_low"], limits[f"{m}_high"]) for m in BANDED))
+    kept = ~field("base_failed") & F.coalesce(inside, F.lit(False))
+    judged = reduce(lambda c, item: c.withField(*item), [*limits.items(), ("kept", kept)], F.col(column))
     return (measured.join(bands, language == F.col(f"{name}_of"), "left")
-            .withColumn(column, F.col(column).withField("band_low", low).withField("band_high", high)
-                        .withField("kept", ~field("base_failed") & inside))
-            .select(*measured.columns))
+            .withColumn(column, judged).select(*measured.columns))
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
@@ -250,4 +263,5 @@ def quality_report(docs: DataFrame) -> DataFrame:
     return judged.select(
         "doc_id", *(f"quality.{c}" for c in (
             "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-            "base_failed", "kept", "perplexity", "band_low", "band_high")))
+            "base_failed", "kept", "perplexity", "perplexity_low", "perplexity_high",
+            "word_bits", "word_bits_low", "word_bits_high")))

@@ -62,6 +62,16 @@ def test_quality_counts(docs):
     assert sum(r["kept"] for r in got.values()) >= 20
 
 
+def test_quality_agrees_with_labels(spark, data_root):
+    """Of labelled text that passes the plain rules, most of the poor goes and nearly all of the good stays."""
+    folder = os.path.join(data_root, "sf0.1")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
+    report = perplexity.quality_report(spark.read.parquet(f"{folder}/documents.parquet"))
+    kept = {r["label"]: r["kept"] for r in report.where("not base_failed").join(labels, "doc_id")
+            .groupBy("label").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+    assert kept[1] > 0.99 and kept[0] < 0.25
+
+
 def test_model_probabilities_sum_to_one():
     keys, _ = perplexity.ngrams(made_texts()[:20])
     model = perplexity.KneserNey(*np.unique(keys, return_counts=True))
