@@ -6,7 +6,9 @@ occur equally often on the same pages of a host form an equivalence class.
 Classes with tags on most pages are the template. Its tokens nest as the tags
 do, and between them lie slots. Text that is itself part of the template is
 dropped, as are slots inside menus, headers, forms and the like; what the
-other slots hold is the page's own text.
+other slots hold is the page's own text. Inside an article, text is part of
+the template only if it occurs exactly where its tags do; a sentence that
+every page has among others stays.
 
 Occurrence vectors are never built: the exclusive or of one hash per page and
 count identifies each of them and can be merged in any order. So a host may
@@ -27,9 +29,11 @@ from pyspark.sql import functions as F
 
 from cellflow.llm.scratch import Scratch
 
-# Text is template only if most of its host's pages, and this many at least, have it.
-MIN_PAGES = 8
+# Text is template only if this many of its host's pages have it, and this share of them:
+# most outside articles, nearly all inside, where pages may quote each other.
+MIN_PAGES = 4
 SHARE = 0.5
+ARTICLE_SHARE = 0.8
 FLUSH_TOKENS = 300_000
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -115,9 +119,9 @@ def blocks(page: str) -> list[tuple[str, str, bool, bool]]:
     return found
 
 
-def _token(path: str, text: str = "") -> int:
-    """A positive hash; those of tags are even, those of text odd."""
-    return xxhash.xxh64_intdigest(f"{path}\n{text}") >> 2 << 1 | bool(text)
+def _token(path: str, text: str = "", article: bool = False) -> int:
+    """A positive hash; the last two bits are 0 for tags, 1 for text, 3 for text in an article."""
+    return xxhash.xxh64_intdigest(f"{path}\n{text}") >> 3 << 2 | bool(text) * (3 if article else 1)
 
 
 def _occurrences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -131,11 +135,13 @@ def _occurrences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     for batch in batches:
         for host, key, page in zip(batch["host"], batch["page_key"], batch["html"]):
-            counts = Counter([0])
-            for path, text, _, article in blocks(page or ""):
-                counts[_token(path)] += 1
-                if not article:
-                    counts[_token(path, text)] += 1
+            found = Counter((path, text, article) for path, text, _, article in blocks(page or ""))
+            tags: Counter[str] = Counter()
+            for (path, _, _), n in found.items():
+                tags[path] += n
+            counts = Counter({0: 1, **{_token(path): n for path, n in tags.items()}})
+            # Tags in an article that hold other text too are a slot, not the template.
+            counts.update({_token(*block): n for block, n in found.items() if not block[2] or n == tags[block[0]]})
             for token, n in counts.items():
                 entry = seen.setdefault((host, token), [0, 0])
                 entry[0] += 1
@@ -157,7 +163,8 @@ def site_templates(pages: DataFrame) -> DataFrame:
     shared = tokens.where(f"pages >= {MIN_PAGES}")
     # Token 0 is on every page once.
     hosts = shared.where("token = 0").select("host", F.col("pages").alias("all_pages"))
-    return (shared.where("token <> 0").join(hosts, "host").where(F.col("pages") >= SHARE * F.col("all_pages"))
+    share = F.when(F.col("token") % 4 == 3, ARTICLE_SHARE).otherwise(SHARE)
+    return (shared.where("token <> 0").join(hosts, "host").where(F.col("pages") >= share * F.col("all_pages"))
             .groupBy("host", "pages", "vector")
             .agg(F.collect_list(F.when(F.col("token") % 2 == 1, F.col("token"))).alias("text"),
                  F.max((F.col("token") % 2 == 0)).alias("has_tag"))
@@ -168,8 +175,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """The main text of each whole page, as ``page_id, url, text, n_chars``.
 
     White space inside a block becomes one space, and so does the gap between
-    blocks. Text inside an article element is never taken for template text,
-    however many pages repeat it. A null or empty page has an empty text;
+    blocks. Where an article element holds template text alone, its pages are
+    copies of each other and keep it. A null or empty page has an empty text;
     pages without a host share one template. Repeated rows each give a row.
     """
     scratch = Scratch(pages.sparkSession)
@@ -183,8 +190,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         texts = []
         for page, known in zip(htmls, template):
             known = set() if known is None else set(known.tolist())
-            texts.append(" ".join(text for path, text, apart, article in blocks(page or "")
-                                  if not apart and (article or _token(path, text) not in known)))
+            found = [(text, article, _token(path, text, article) in known)
+                     for path, text, apart, article in blocks(page or "") if not apart]
+            copied = all(shared for _, article, shared in found if article)
+            texts.append(" ".join(text for text, article, shared in found if not shared or article and copied))
         return pd.Series(texts, dtype=object)
 
     return (hosted.join(templates, "host", "left")

@@ -185,6 +185,20 @@ def test_page_text_leaves_out_what_surrounds_it(spark):
     assert got[90] == "" and got[91] == "a < b"
 
 
+@pytest.mark.parametrize("n_pages", [5, 20])
+def test_page_text_leaves_out_a_strip_inside_the_main_part(spark, n_pages):
+    page = ("<body><div class='top'>Shared slogan</div><main><h1>Title {0}</h1><div class='x1'>Spring sale</div>"
+            "<p>Body {0}.</p><p>Thanks for reading</p></main></body>")
+    copy = "<main><h1>Same</h1><p>Copied text</p></main>"
+    rows = ([(i, "http://a.example/x", page.format(i)) for i in range(n_pages)]
+            + [(100 + i, "http://copies.example/", copy) for i in range(n_pages)])
+    schema = "page_id long, url string, html string"
+    got = {r["page_id"]: r["text"] for r in page_text.extract_main_text(spark.createDataFrame(rows, schema)).collect()}
+    assert got[3] == "Title 3 Body 3. Thanks for reading"
+    assert got[101] == "Same Copied text"
+    assert page_text.extract_main_text(spark.createDataFrame([], schema)).count() == 0
+
+
 def test_fingerprints_estimate_and_merge(spark):
     words = [f"w{i}" for i in range(3000)]
     df = spark.createDataFrame([(" ".join(words[:2000]), " ".join(words[1000:]))], "a string, b string")
