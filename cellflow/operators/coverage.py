@@ -14,17 +14,23 @@ over all pairs, so cells are tiled instead:
 A (sample, cell) pair meets in exactly one tile, so no deduplication is
 needed. Tiles are broadcast when their counted size is within a bound, and
 joined by a shuffle on the tile key otherwise (AQE splits dense tiles).
+
+Where only the nearest cells count, tiles are cut further, until each lists
+the few cells that can be nearest in it. A sample then meets one short list,
+however many cells cover it.
 """
 
 from __future__ import annotations
 
 import math
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellflow import params
 from cellflow.functions.geo import unit_lat_lon
+from cellflow.operators import quarters
 from cellflow.session import work_dir
 
 # Grid levels: tile edge as a multiple of the finest tile; the last level is
@@ -38,6 +44,8 @@ _LEVEL_SHIFT = 1 << 42
 _MARGIN_DEG = 1e-7
 # Bytes per broadcast tile row, a generous estimate for the hashed relation.
 _TILE_ROW_BYTES = 120
+# Tiles that are cut into quarters begin so many times larger, and a cell may touch more of them.
+_WHOLE_TILES, _MAX_WHOLE_TILES = 4, 256
 
 COVERAGE_COLUMNS = ["entity_id", "sec", "hour", "cell_id", "cell_seq", "dist_m"]
 
@@ -123,10 +131,15 @@ def sample_tile_key(lat: Column, lon: Column, level: int, tile_deg: float) -> Co
             + F.floor((lon_n + 180) / size))
 
 
+def _part_key(level: Column, depth: Column, ty: Column, tx: Column) -> Column:
+    """Key of a tile of a level after it was cut into quarters ``depth`` times."""
+    return (level * (quarters.MAX_DEPTH + 1) + depth).cast("long") * _LEVEL_SHIFT + ty * _TY_SHIFT + tx
+
+
 class CellGrid:
     """Tiled cells ready to be joined with samples.
 
-    Building it runs one small job over the cells: it counts tiles per level
+    The first use runs one small job over the cells: it counts tiles per level
     so that samples compute keys only for the levels in use and so that the
     broadcast decision rests on a measured size, not an estimate.
     """
@@ -134,19 +147,40 @@ class CellGrid:
     def __init__(self, cells: DataFrame, tile_deg: float = 0.02, max_tiles_per_cell: int = 64,
                  broadcast_max_bytes: int = 256 << 20,
                  radius_m: float = params.EARTH_RADIUS_M):
+        self.cells = cells
         self.tile_deg = tile_deg
+        self.max_tiles_per_cell = max_tiles_per_cell
+        self.broadcast_max_bytes = broadcast_max_bytes
         self.radius_m = radius_m
-        # The tiles are bounded by the catalog, not by the traces. Checkpointed,
-        # they are worked out once for all joins of this grid, and a later grid
-        # sees the catalog as it is by then.
+        self.short_lists = cache(self._short_lists)
         work_dir(cells.sparkSession)
-        self.tiles = cell_tiles(cells, tile_deg, max_tiles_per_cell, radius_m).checkpoint()
-        counts = {r["level"]: r["n"] for r in
-                  self.tiles.groupBy("level").agg(F.count("*").alias("n")).collect()}
-        self.levels = sorted(counts)
-        self.n_tiles = sum(counts.values())
-        self.broadcast = self.n_tiles * _TILE_ROW_BYTES <= broadcast_max_bytes
-        self._side = self._hinted(self.tiles)
+
+    @cached_property
+    def tiles(self) -> DataFrame:
+        """The tiles of all cells.
+
+        They are bounded by the catalog, not by the traces. Checkpointed, they
+        are worked out once for all joins of this grid, and a later grid sees
+        the catalog as it is by then.
+        """
+        return cell_tiles(self.cells, self.tile_deg, self.max_tiles_per_cell, self.radius_m).checkpoint()
+
+    @cached_property
+    def _counts(self) -> dict[int, int]:
+        return {r["level"]: r["n"] for r in
+                self.tiles.groupBy("level").agg(F.count("*").alias("n")).collect()}
+
+    @property
+    def levels(self) -> list[int]:
+        return sorted(self._counts)
+
+    @property
+    def n_tiles(self) -> int:
+        return sum(self._counts.values())
+
+    @property
+    def broadcast(self) -> bool:
+        return self.n_tiles * _TILE_ROW_BYTES <= self.broadcast_max_bytes
 
     def _hinted(self, tiles: DataFrame) -> DataFrame:
         return F.broadcast(tiles) if self.broadcast else tiles
@@ -185,9 +219,71 @@ class CellGrid:
         keyed = samples.select(*carry, *self._sample_terms(F.col("lat"), F.col("lon")),
                                F.explode(keys).alias("tile_key"))
         h = self._h(*[F.col(c) for c in ("s_phi", "s_lam", "s_cos", "c_phi", "c_lam", "c_cos")])
-        joined = keyed.join(self._side, "tile_key").where(h < F.col("h_max"))
+        joined = keyed.join(self._hinted(self.tiles), "tile_key").where(h < F.col("h_max"))
         return joined.select(*carry, "cell_id", "cell_seq", self._dist_from_h(h).alias("dist_m"))
 
+    def _short_lists(self, k: int, by_id: bool) -> tuple[DataFrame, list[tuple[int, int]], bool]:
+        """Tiles with the cells that can be nearest in them, the (level, depth) in use, and if they are small."""
+        tile_deg = min(self.tile_deg * _WHOLE_TILES, 1.0)
+        sizes = {lv: tile_deg * f for lv, f in enumerate(LEVEL_FACTORS)} | {GLOBAL_LEVEL: 360.0}
+        place = F.col("tile_key") % _LEVEL_SHIFT
+        tiles = cell_tiles(self.cells, tile_deg, _MAX_WHOLE_TILES, self.radius_m).select(
+            "tile_key", "level", F.floor(place / _TY_SHIFT).alias("ty"), (place % _TY_SHIFT).alias("tx"),
+            "range_m", *quarters.CELL_FIELDS)
+        lists = (tiles.groupBy("tile_key")
+                 .applyInArrow(quarters.cut_tiles(sizes, self.radius_m, k, by_id), quarters.TYPE)
+                 .select(_part_key(F.col("level"), F.col("depth"), F.col("ty"), F.col("tx")).alias("tile_key"),
+                         "level", "depth", "cells").checkpoint())
+        used = lists.groupBy("level", "depth").agg(F.count("*").alias("n"), F.sum(F.size("cells")).alias("cells")).collect()
+        size = sum(r["n"] + r["cells"] for r in used) * _TILE_ROW_BYTES
+        return (lists.select("tile_key", "cells"), sorted((r["level"], r["depth"]) for r in used),
+                size <= self.broadcast_max_bytes)
+
+    def nearest_pairs(self, samples: DataFrame, k: int = 1, other_than: str | None = None) -> DataFrame:
+        """Those of ``pairs`` that hold each sample row's k nearest cell rows, ties to the lower ``cell_seq``.
+
+        ``other_than`` names a column with a cell id that does not count for
+        its sample; k is then 1. Samples of one user and hour are brought
+        together first, so that steps per user and time need no further
+        shuffle, and only samples are shuffled, not their pairs.
+        """
+        if other_than and k != 1:
+            raise ValueError("other_than finds one cell per sample")
+        carry = [c for c in samples.columns if c not in ("lat", "lon")]
+        lists, used, small = self.short_lists(2 if other_than else k, bool(other_than))
+        if not used:
+            return samples.where(F.lit(False)).select(
+                *carry, F.lit(None).cast("string").alias("cell_id"), F.lit(None).cast("long").alias("cell_seq"),
+                F.lit(None).cast("double").alias("dist_m"))
+        tile_deg = min(self.tile_deg * _WHOLE_TILES, 1.0)
+        keys = []
+        for lv, depth in used:
+            edge = (360.0 if lv == GLOBAL_LEVEL else tile_deg * LEVEL_FACTORS[lv]) / 2 ** depth
+            keys.append(_part_key(F.lit(lv), F.lit(depth), F.floor((F.col("at.lat") + 90) / edge),
+                                  F.floor((F.col("at.lon") + 180) / edge)))
+        together = [c for c in ("entity_id", "day", "hour") if c in carry]
+        if small and together:
+            samples = samples.repartition(*together)
+        lat_n, lon_n = unit_lat_lon(F.col("lat"), F.col("lon"))
+        # Out of a generator, the position is worked out once and not for every key.
+        placed = samples.select(*carry, *self._sample_terms(F.col("lat"), F.col("lon")), F.explode(F.array(
+            F.struct(lat_n.alias("lat"), lon_n.alias("lon")))).alias("at"))
+        met = placed.select("*", F.explode(F.array(*keys)).alias("tile_key")).drop("at")
+        if small:
+            met = met.join(F.broadcast(lists), "tile_key")
+        else:
+            # Of a sample's keys only those of existing tiles are shuffled.
+            met = met.join(F.broadcast(lists.select("tile_key")), "tile_key").join(lists, "tile_key")
+        terms = [F.col(c) for c in ("s_phi", "s_lam", "s_cos")]
+        reached = F.filter(F.transform("cells", lambda c: F.struct(
+            self._h(*terms, c["c_phi"], c["c_lam"], c["c_cos"]).alias("h"), c["h_max"].alias("h_max"),
+            c["cell_seq"].alias("cell_seq"), c["cell_id"].alias("cell_id"))),
+            lambda c: (c["h"] < c["h_max"]) & (c["cell_id"] != F.col(other_than) if other_than else F.lit(True)))
+        found = F.transform(reached, lambda c: F.struct(
+            self._dist_from_h(c["h"]).alias("dist_m"), c["cell_seq"].alias("cell_seq"), c["cell_id"].alias("cell_id")))
+        best = F.slice(F.sort_array(found), 1, k)
+        return met.select(*carry, F.inline(best)).select(*carry, "cell_id", "cell_seq", "dist_m")
+
     def _anti_chain(self, samples: DataFrame) -> DataFrame:
         cols = samples.columns
         out = samples.select("*", *self._sample_terms(F.col("lat"), F.col("lon")))
@@ -245,13 +341,12 @@ def outage_takeovers(samples: DataFrame, grid: CellGrid) -> DataFrame:
 
     Returns ``cell_id, hour, takeover_cell, times, users``, with a null
     ``takeover_cell`` where no other cell covers the user. All rows of a
-    failing cell's id go with it. The next nearest cell can be any of those
-    that cover a time, so the coverage join runs again without the serving
-    cell. Both joins keep one row per time before they shuffle.
+    failing cell's id go with it. The next nearest cell is looked up again
+    without the serving cell. Both lookups give one row per sample.
     """
     keys = ["entity_id", "sec", "hour"]
-    own = serving_cell(grid.pairs(samples)).select(*keys, F.col("cell_id").alias("own")).checkpoint()
-    others = grid.pairs(samples.join(own, keys)).where("cell_id <> own")
+    own = serving_cell(grid.nearest_pairs(samples)).select(*keys, F.col("cell_id").alias("own")).checkpoint()
+    others = grid.nearest_pairs(samples.join(own, keys), other_than="own")
     next_best = F.struct("dist_m", "cell_seq", "cell_id")
     # Rows without a candidate keep the times that only one cell covers.
     rows = others.select(*keys, "own", next_best.alias("next")).unionByName(

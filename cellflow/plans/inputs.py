@@ -67,9 +67,10 @@ def coverage(spark: SparkSession, tables_dir: str, dataset: str = "phone",
 
 def attachments(spark: SparkSession, tables_dir: str, dataset: str = "phone",
                 hour: int | None = 8) -> DataFrame:
-    return nearest_cells(coverage(spark, tables_dir, dataset, hour))
+    near = grid(spark, tables_dir).nearest_pairs(samples(spark, tables_dir, dataset, hour), params.DEFAULT_K)
+    return nearest_cells(near)
 
 
 def serving(spark: SparkSession, tables_dir: str, dataset: str = "phone",
             hour: int | None = 8) -> DataFrame:
-    return serving_cell(coverage(spark, tables_dir, dataset, hour))
+    return serving_cell(grid(spark, tables_dir).nearest_pairs(samples(spark, tables_dir, dataset, hour)))

@@ -250,7 +250,7 @@ def dataset_cell_hourly_users(spark: SparkSession, tables_dir: str) -> DataFrame
     g = io.grid(spark, tables_dir)
     parts = []
     for d in params.DATASETS:
-        att = cov.nearest_cells(g.pairs(io.samples(spark, tables_dir, d, None)))
+        att = cov.nearest_cells(g.nearest_pairs(io.samples(spark, tables_dir, d, None), params.DEFAULT_K))
         parts.append(load.cell_hourly_users(att).select(F.lit(d).alias("dataset"), "*"))
     return _union(parts)
 
@@ -263,7 +263,7 @@ def hourly_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
         s = io.samples(spark, tables_dir, d, None)
         entities = s.groupBy("hour").agg(F.count_distinct("entity_id").alias("entities"))
         # Any covering cell will do, so the pairs need no ranking.
-        attached = (g.pairs(s).groupBy("hour")
+        attached = (g.nearest_pairs(s).groupBy("hour")
                     .agg(F.count_distinct("entity_id").alias("attached")))
         parts.append(entities.join(attached, "hour", "left").select(
             F.lit(d).alias("dataset"), "hour", "entities",
@@ -442,7 +442,7 @@ def dataset_cell_hourly_handovers(spark: SparkSession, tables_dir: str) -> DataF
     g = io.grid(spark, tables_dir)
     parts = []
     for d in params.DATASETS:
-        srv = cov.serving_cell(g.pairs(io.samples(spark, tables_dir, d, None)))
+        srv = cov.serving_cell(g.nearest_pairs(io.samples(spark, tables_dir, d, None)))
         parts.append(mob.cell_hourly_handovers(mob.detect_handovers(srv))
                      .select(F.lit(d).alias("dataset"), "*"))
     return _union(parts)
@@ -451,8 +451,8 @@ def dataset_cell_hourly_handovers(spark: SparkSession, tables_dir: str) -> DataF
 _TRUCK_KEYS = ("entity_id", "day", "hour", "sec")
 
 
-def _truck_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return io.grid(spark, tables_dir).pairs(read_truck_trace(spark, tables_dir))
+def _truck_coverage(spark: SparkSession, tables_dir: str, k: int = 1) -> DataFrame:
+    return io.grid(spark, tables_dir).nearest_pairs(read_truck_trace(spark, tables_dir), k)
 
 
 def truck_daily_handovers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -463,7 +463,7 @@ def truck_daily_handovers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def truck_daily_cell_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Truck users per day, cell and hour."""
-    att = cov.nearest_cells(_truck_coverage(spark, tables_dir), keys=_TRUCK_KEYS)
+    att = cov.nearest_cells(_truck_coverage(spark, tables_dir, params.DEFAULT_K), keys=_TRUCK_KEYS)
     return att.groupBy("day", "cell_id", "hour").agg(F.count_distinct("entity_id").alias("users"))
 
 

@@ -294,7 +294,7 @@ def layer_backfill(spark: SparkSession, tables_dir: str, path: str | None = None
     for d in (d for d in params.DATASETS if todo[d]):
         _land_trace(spark, tables_dir, d, f"{path}_samples", f"{path}_rejects/traces")
         samples = read_landed(spark, f"{path}_samples").where(F.col("dataset") == d).drop("dataset")
-        attachments = cov.nearest_cells(grid.pairs(samples)).checkpoint()
+        attachments = cov.nearest_cells(grid.nearest_pairs(samples, params.DEFAULT_K)).checkpoint()
         for m in todo[d]:
             rows = _tag(_all_hours_layer(m, d, cells, samples, attachments), d, "hour", None, m)
             _overwrite_partitions(rows, path, LAYER_PARTITIONS)

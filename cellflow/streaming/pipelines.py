@@ -142,7 +142,7 @@ def refresh(spark: SparkSession, root: str, name: str,
 def users_by_bucket(grid: cov.CellGrid) -> Callable[[DataFrame], DataFrame]:
     """Distinct users per cell, hour and entity bucket."""
     def compute(s: DataFrame) -> DataFrame:
-        att = cov.nearest_cells(grid.pairs(s)).withColumn("bucket", entity_bucket())
+        att = cov.nearest_cells(grid.nearest_pairs(s, params.DEFAULT_K)).withColumn("bucket", entity_bucket())
         return (att.groupBy("cell_id", "hour", "bucket")
                 .agg(F.count_distinct("entity_id").alias("users")))
     return compute
@@ -150,7 +150,7 @@ def users_by_bucket(grid: cov.CellGrid) -> Callable[[DataFrame], DataFrame]:
 
 def handovers_by_bucket(grid: cov.CellGrid) -> Callable[[DataFrame], DataFrame]:
     """Handover events with the entity bucket."""
-    return lambda s: (mob.detect_handovers(cov.serving_cell(grid.pairs(s)))
+    return lambda s: (mob.detect_handovers(cov.serving_cell(grid.nearest_pairs(s)))
                       .withColumn("bucket", entity_bucket()))
 
 
