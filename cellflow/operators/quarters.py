@@ -49,6 +49,9 @@ def cut_tiles(sizes: dict[int, float], radius_m: float, k: int, by_id: bool) ->
         if by_id:
             cells = cells[cells["cell_id"].notna()]
         cells = cells.sort_values(["c_phi", "c_lam", "cell_seq", "cell_id"], na_position="first")
+        # Of cells with the same place and range, only the first can be nearest.
+        alike = ["c_phi", "c_lam", "range_m"]
+        cells = (cells.drop_duplicates([*alike, "cell_id"]) if by_id else cells).groupby(alike, sort=False).head(k)
         rows, phi, lam, reach = cells.index.to_numpy(), *(cells[c].to_numpy() for c in ("c_phi", "c_lam", "range_m"))
         place = cells.groupby(["c_phi", "c_lam"], sort=False).ngroup().to_numpy()
         ids = pd.factorize(cells["cell_id"], use_na_sentinel=False)[0]
@@ -80,7 +83,7 @@ def cut_tiles(sizes: dict[int, float], radius_m: float, k: int, by_id: bool) ->
             keep &= d <= (kth + 2 * around)[part]
             n = np.bincount(part[keep], minlength=len(y))
             # Without k such cells, the ranges tell how fine a cut can matter.
-            ranges = np.bincount(part[keep], reach[at[keep]], len(y)) / np.maximum(n, 1) / 8
+            ranges = np.bincount(part[keep], reach[at[keep]], len(y)) / np.maximum(n, 1)
             more = (n > FEW_CELLS) & (4 * around > np.where(enough, kth, ranges))
             if depth == MAX_DEPTH or 720 / size >= MAX_COLUMNS:
                 more[:] = False
