@@ -23,6 +23,7 @@ however many cells cover it.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame, Window
@@ -222,25 +223,49 @@ class CellGrid:
         joined = keyed.join(self._hinted(self.tiles), "tile_key").where(h < F.col("h_max"))
         return joined.select(*carry, "cell_id", "cell_seq", self._dist_from_h(h).alias("dist_m"))
 
-    def _short_lists(self, k: int, by_id: bool) -> tuple[DataFrame, list[tuple[int, int]], bool]:
-        """Tiles with the cells that can be nearest in them, the (level, depth) in use, and if they are small."""
+    def _whole_tiles(self, tile_deg: float) -> tuple[DataFrame, DataFrame, list[int]]:
+        """Rows of ``cell_tiles`` by ``level, ty, tx``, the tiles of their own, and the levels in use.
+
+        Each tile also gets the cells of the coarser tiles around it, so that
+        the finest tile of a point has all cells that cover it.
+        """
+        place = F.col("tile_key") % _LEVEL_SHIFT
+        own = cell_tiles(self.cells, tile_deg, _MAX_WHOLE_TILES, self.radius_m).select(
+            "level", F.floor(place / _TY_SHIFT).alias("ty"), (place % _TY_SHIFT).alias("tx"),
+            "range_m", *quarters.CELL_FIELDS).checkpoint()
+        tiles = own.select("level", "ty", "tx").distinct()
+        levels = sorted(r["level"] for r in own.select("level").distinct().collect())
+        every = own
+        for fine in levels:
+            for coarse in levels[levels.index(fine) + 1:]:
+                times = 1 << 60 if coarse == GLOBAL_LEVEL else LEVEL_FACTORS[coarse] // LEVEL_FACTORS[fine]
+                inner = tiles.where(F.col("level") == fine).select(
+                    F.col("ty").alias("fine_ty"), F.col("tx").alias("fine_tx"),
+                    F.floor(F.col("ty") / times).alias("ty"), F.floor(F.col("tx") / times).alias("tx"))
+                around = own.where(F.col("level") == coarse).join(inner, ["ty", "tx"])
+                every = every.unionByName(around.select(
+                    F.lit(fine).alias("level"), F.col("fine_ty").alias("ty"), F.col("fine_tx").alias("tx"),
+                    "range_m", *quarters.CELL_FIELDS))
+        return every, tiles, levels
+
+    def _short_lists(self, k: int, by_id: bool) -> tuple[DataFrame, DataFrame, dict[int, list[int]], bool]:
+        """Tiles with the cells that can be nearest in them, whole tiles, the depths in use by level, and if they are small."""
         tile_deg = min(self.tile_deg * _WHOLE_TILES, 1.0)
         sizes = {lv: tile_deg * f for lv, f in enumerate(LEVEL_FACTORS)} | {GLOBAL_LEVEL: 360.0}
-        place = F.col("tile_key") % _LEVEL_SHIFT
-        tiles = cell_tiles(self.cells, tile_deg, _MAX_WHOLE_TILES, self.radius_m).select(
-            "tile_key", "level", F.floor(place / _TY_SHIFT).alias("ty"), (place % _TY_SHIFT).alias("tx"),
-            "range_m", *quarters.CELL_FIELDS)
-        lists = (tiles.groupBy("tile_key")
+        every, tiles, levels = self._whole_tiles(tile_deg)
+        lists = (every.groupBy("level", "ty", "tx")
                  .applyInArrow(quarters.cut_tiles(sizes, self.radius_m, k, by_id), quarters.TYPE)
                  .select(_part_key(F.col("level"), F.col("depth"), F.col("ty"), F.col("tx")).alias("tile_key"),
-                         "level", "depth", "cells").checkpoint())
+                         "level", "depth", "near", "cells").checkpoint())
         used = lists.groupBy("level", "depth").agg(F.count("*").alias("n"), F.sum(F.size("cells")).alias("cells")).collect()
         size = sum(r["n"] + r["cells"] for r in used) * _TILE_ROW_BYTES
-        return (lists.select("tile_key", "cells"), sorted((r["level"], r["depth"]) for r in used),
+        whole = tiles.select("level", _part_key(F.col("level"), F.lit(0), F.col("ty"), F.col("tx")).alias("whole_key"))
+        return (lists.select("tile_key", "near", "cells"), whole,
+                {lv: sorted(r["depth"] for r in used if r["level"] == lv) for lv in levels},
                 size <= self.broadcast_max_bytes)
 
     def nearest_pairs(self, samples: DataFrame, k: int = 1, other_than: str | None = None) -> DataFrame:
-        """Those of ``pairs`` that hold each sample row's k nearest cell rows, ties to the lower ``cell_seq``.
+        """Those of ``pairs`` that can be among each sample row's k nearest cell rows, all of these included.
 
         ``other_than`` names a column with a cell id that does not count for
         its sample; k is then 1. Samples of one user and hour are brought
@@ -250,39 +275,54 @@ class CellGrid:
         if other_than and k != 1:
             raise ValueError("other_than finds one cell per sample")
         carry = [c for c in samples.columns if c not in ("lat", "lon")]
-        lists, used, small = self.short_lists(2 if other_than else k, bool(other_than))
-        if not used:
+        lists, whole, used, small = self.short_lists(2 if other_than else k, bool(other_than))
+        if not any(used.values()):
             return samples.where(F.lit(False)).select(
                 *carry, F.lit(None).cast("string").alias("cell_id"), F.lit(None).cast("long").alias("cell_seq"),
                 F.lit(None).cast("double").alias("dist_m"))
         tile_deg = min(self.tile_deg * _WHOLE_TILES, 1.0)
-        keys = []
-        for lv, depth in used:
+
+        def key(lv: int, depth: int) -> Column:
             edge = (360.0 if lv == GLOBAL_LEVEL else tile_deg * LEVEL_FACTORS[lv]) / 2 ** depth
-            keys.append(_part_key(F.lit(lv), F.lit(depth), F.floor((F.col("at.lat") + 90) / edge),
-                                  F.floor((F.col("at.lon") + 180) / edge)))
+            return _part_key(F.lit(lv), F.lit(depth), F.floor((F.col("at.lat") + 90) / edge),
+                             F.floor((F.col("at.lon") + 180) / edge))
+
         together = [c for c in ("entity_id", "day", "hour") if c in carry]
         if small and together:
             samples = samples.repartition(*together)
         lat_n, lon_n = unit_lat_lon(F.col("lat"), F.col("lon"))
         # Out of a generator, the position is worked out once and not for every key.
-        placed = samples.select(*carry, *self._sample_terms(F.col("lat"), F.col("lon")), F.explode(F.array(
+        met = samples.select(*carry, *self._sample_terms(F.col("lat"), F.col("lon")), F.explode(F.array(
             F.struct(lat_n.alias("lat"), lon_n.alias("lon")))).alias("at"))
-        met = placed.select("*", F.explode(F.array(*keys)).alias("tile_key")).drop("at")
+        # Only the finest tile of a sample counts.
+        *finer, last = used
+        keys = F.array(*[key(last, depth) for depth in used[last]])
+        for lv in reversed(finer):
+            inside = whole.where(F.col("level") == lv).select(F.col("whole_key").alias(f"in_{lv}"))
+            met = met.join(F.broadcast(inside), key(lv, 0) == F.col(f"in_{lv}"), "left")
+            keys = F.when(F.col(f"in_{lv}").isNotNull(), F.array(*[key(lv, depth) for depth in used[lv]])).otherwise(keys)
+        terms = ["s_phi", "s_lam", "s_cos"]
+        met = met.select(*carry, *terms, F.explode(keys).alias("tile_key"))
         if small:
             met = met.join(F.broadcast(lists), "tile_key")
         else:
             # Of a sample's keys only those of existing tiles are shuffled.
             met = met.join(F.broadcast(lists.select("tile_key")), "tile_key").join(lists, "tile_key")
-        terms = [F.col(c) for c in ("s_phi", "s_lam", "s_cos")]
-        reached = F.filter(F.transform("cells", lambda c: F.struct(
-            self._h(*terms, c["c_phi"], c["c_lam"], c["c_cos"]).alias("h"), c["h_max"].alias("h_max"),
-            c["cell_seq"].alias("cell_seq"), c["cell_id"].alias("cell_id"))),
-            lambda c: (c["h"] < c["h_max"]) & (c["cell_id"] != F.col(other_than) if other_than else F.lit(True)))
-        found = F.transform(reached, lambda c: F.struct(
-            self._dist_from_h(c["h"]).alias("dist_m"), c["cell_seq"].alias("cell_seq"), c["cell_id"].alias("cell_id")))
-        best = F.slice(F.sort_array(found), 1, k)
-        return met.select(*carry, F.inline(best)).select(*carry, "cell_id", "cell_seq", "dist_m")
+
+        def h(place: Callable[[str], Column]) -> Column:
+            return self._h(*[F.col(c) for c in terms], *[place(c) for c in quarters.PLACE_FIELDS])
+
+        # Cells beyond all of ``near`` are out; the slack keeps those as far as the last of them.
+        # Generators again keep each distance from being worked out several times.
+        far = [h(F.get("near", F.lit(i)).getField) * (1 + 1e-12) + 1e-30 for i in range(2 if other_than else k)]
+        far = F.greatest(*far) if len(far) > 1 else far[0]
+        listed = met.select(*carry, *terms, "cells", F.explode(F.array(far)).alias("far")).select(
+            *carry, *terms, "far", F.inline("cells"))
+        found = listed.select(*carry, "cell_id", "cell_seq", "h_max", "far", F.explode(F.array(h(F.col))).alias("h"))
+        found = found.where(F.col("h") < F.least("h_max", "far"))
+        if other_than:
+            found = found.where(F.col("cell_id") != F.col(other_than))
+        return found.select(*carry, "cell_id", "cell_seq", self._dist_from_h(F.col("h")).alias("dist_m"))
 
     def _anti_chain(self, samples: DataFrame) -> DataFrame:
         cols = samples.columns
@@ -342,7 +382,7 @@ def outage_takeovers(samples: DataFrame, grid: CellGrid) -> DataFrame:
     Returns ``cell_id, hour, takeover_cell, times, users``, with a null
     ``takeover_cell`` where no other cell covers the user. All rows of a
     failing cell's id go with it. The next nearest cell is looked up again
-    without the serving cell. Both lookups give one row per sample.
+    without the serving cell. Both lookups give few rows per sample.
     """
     keys = ["entity_id", "sec", "hour"]
     own = serving_cell(grid.nearest_pairs(samples)).select(*keys, F.col("cell_id").alias("own")).checkpoint()

@@ -19,9 +19,10 @@ MAX_DEPTH = 8
 # Tiles are at most this many to a row, so that a key holds their column.
 MAX_COLUMNS = 1 << 21
 _MARGIN_M = 0.01
-CELL_FIELDS = ["cell_seq", "cell_id", "c_phi", "c_lam", "c_cos", "h_max"]
-TYPE = ("level int, depth int, ty long, tx long, cells array<struct<cell_seq:bigint,cell_id:string,"
-        "c_phi:double,c_lam:double,c_cos:double,h_max:double>>")
+PLACE_FIELDS = ["c_phi", "c_lam", "c_cos"]
+CELL_FIELDS = ["cell_seq", "cell_id", *PLACE_FIELDS, "h_max"]
+TYPE = ("level int, depth int, ty long, tx long, near array<struct<c_phi:double,c_lam:double,c_cos:double>>, "
+        "cells array<struct<cell_seq:bigint,cell_id:string,c_phi:double,c_lam:double,c_cos:double,h_max:double>>")
 
 
 def cut_tiles(sizes: dict[int, float], radius_m: float, k: int, by_id: bool) -> Callable[[pa.Table], pa.Table]:
@@ -29,7 +30,9 @@ def cut_tiles(sizes: dict[int, float], radius_m: float, k: int, by_id: bool) ->
 
     ``sizes`` has the edge of a tile in degrees by level. Each part lists all
     rows that may be among the k nearest covering ones of a point in it, or,
-    with ``by_id``, the nearest rows of the k nearest ids. The helpers stand
+    with ``by_id``, the nearest rows of the k nearest ids. ``near`` has the
+    places of k of them that cover the whole part, or nothing: no cell farther
+    from a point than all of these is among its k nearest. The helpers stand
     inside, so that they reach the workers together with the function.
     """
     def first_of(*keys: np.ndarray) -> np.ndarray:
@@ -79,16 +82,18 @@ def cut_tiles(sizes: dict[int, float], radius_m: float, k: int, by_id: bool) ->
                 sure = sure[np.sort(np.unique(part[sure] * len(cells) + ids[at[sure]], return_index=True)[1])]
             n_sure = np.bincount(part[sure], minlength=len(y))
             kth, enough = np.full(len(y), np.inf), n_sure >= k
+            near = np.full((len(y), k), -1)
+            near[enough] = at[sure[(np.cumsum(n_sure) - n_sure)[enough][:, None] + np.arange(k)]]
             kth[enough] = d[sure[(np.cumsum(n_sure) - n_sure)[enough] + k - 1]]
             keep &= d <= (kth + 2 * around)[part]
             n = np.bincount(part[keep], minlength=len(y))
-            # Without k such cells, the ranges tell how fine a cut can matter.
-            ranges = np.bincount(part[keep], reach[at[keep]], len(y)) / np.maximum(n, 1)
-            more = (n > FEW_CELLS) & (4 * around > np.where(enough, kth, ranges))
+            # Where such cells are far or few, the ranges tell how fine a cut can matter, the small ones above all.
+            ranges = n / np.maximum(np.bincount(part[keep], 1 / reach[at[keep]], len(y)), 1e-12)
+            more = (n > FEW_CELLS) & (4 * around > np.minimum(kth, ranges))
             if depth == MAX_DEPTH or 720 / size >= MAX_COLUMNS:
                 more[:] = False
             done = keep & ~more[part]
-            found.append((depth, y[part[done]], x[part[done]], at[done]))
+            found.append((near[part[done]], y[part[done]], x[part[done]], at[done]))
             at, part = at[keep & more[part]], (np.cumsum(more) - 1)[part[keep & more[part]]]
             n, y, x = more.sum(), y[more], x[more]
             y, x = (np.concatenate([2 * y + i for i in (0, 0, 1, 1)]), np.concatenate([2 * x + i for i in (0, 1, 0, 1)]))
@@ -97,8 +102,15 @@ def cut_tiles(sizes: dict[int, float], radius_m: float, k: int, by_id: bool) ->
         depths = np.repeat(np.arange(len(found)), [len(f[1]) for f in found])
         y, x, at = (np.concatenate([np.empty(0, np.int64), *(f[i] for f in found)]) for i in (1, 2, 3))
         first = first_of(depths, y, x)
-        listed = tile.select(CELL_FIELDS).take(rows[at]).to_struct_array().combine_chunks()
-        ends = pa.array(np.append(first, len(at)).astype(np.int32))
+        near = np.concatenate([np.empty((0, k), np.int64), *(f[0] for f in found)])[first]
+        has = near[:, 0] >= 0
+
+        def lists(fields, at, ends):
+            listed = tile.select(fields).take(rows[at]).to_struct_array().combine_chunks()
+            return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), listed)
+
         return pa.table({"level": pa.array([level] * len(first), pa.int32()), "depth": pa.array(depths[first], pa.int32()),
-                         "ty": y[first], "tx": x[first], "cells": pa.ListArray.from_arrays(ends, listed)})
+                         "ty": y[first], "tx": x[first],
+                         "near": lists(PLACE_FIELDS, near[has].ravel(), np.append(0, np.cumsum(has * k))),
+                         "cells": lists(CELL_FIELDS, at, np.append(first, len(at)))})
     return cut

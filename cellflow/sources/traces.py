@@ -60,13 +60,16 @@ def validate_trace(raw: DataFrame, dataset: str, carry: tuple[str, ...] = ()) ->
     names further columns to keep.
     """
     tcol = F.col(time_column(dataset))
+    # The parsed fields come out of a one-row generator. Filters on them then
+    # stay above it instead of being pushed down with the parsing expression
+    # copied into every condition, so each row's text is parsed once. A stamp
+    # is split in a generator of its own, as its time is read several times.
     if dataset == "truck":
-        day, time_text = split_stamp(tcol)
+        date, time = split_stamp(tcol)
+        raw = raw.select("*", F.inline(F.array(F.struct(date.alias("date_token"), time.alias("time_token")))))
+        day, time_text = F.col("date_token"), F.col("time_token")
     else:
         day, time_text = F.lit(None).cast(_S), tcol
-    # The parsed fields come out of a one-row generator. Filters on them then
-    # stay above it instead of being pushed down with the parsing expression
-    # copied into every condition, so each row's text is parsed once.
     parsed = F.inline(F.array(F.struct(day.alias("day"),
                                        parse_time_of_day(time_text).alias("sec"))))
     checked = raw.select("entity_id", tcol.alias("raw_time"), "lat", "lon", *carry, parsed)

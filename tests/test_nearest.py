@@ -50,3 +50,12 @@ def test_lists_do_not_grow_with_the_catalog(spark):
         lists = cov.CellGrid(_crowded(spark, n, [4000.0, 9000.0])[0]).short_lists(3, False)[0]
         sizes.append(lists.select(F.avg(F.size("cells"))).first()[0])
     assert sizes[1] < 2 * sizes[0]
+
+
+def test_far_reaching_cells_add_no_candidates(spark):
+    cells, samples = _crowded(spark, 2000, [4000.0, 9000.0])
+    wide = cells.where("cell_seq < 40").selectExpr(
+        "cell_seq + 10000 as cell_seq", "cell_id", "lat + 1 as lat", "lon", "9e5D as range_m")
+    near = samples.where("lat between 22.5 and 22.7 and lon between 113.9 and 114.1")
+    found = cov.CellGrid(cells.unionByName(wide)).nearest_pairs(near, 3)
+    assert found.count() < 5 * near.count()
