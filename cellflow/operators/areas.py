@@ -36,14 +36,19 @@ _TOUCHED = f"""
       and abs(e.y1 + e.y2 - 2 * y) <= abs(e.y2 - e.y1) + size + {EDGE_TOLERANCE}
       and abs((e.x2 - e.x1) * (y - e.y1) - (e.y2 - e.y1) * (x - e.x1))
           <= (abs(e.x2 - e.x1) + abs(e.y2 - e.y1)) * (size / 2 + {EDGE_TOLERANCE}))"""
+# Other edges of the outline change nothing for the points of a tile: the ray of the inside test goes up in x.
+_NEEDED = f"""
+    filter(edges, e -> greatest(e.y1, e.y2) >= y - size / 2 - 2 * {EDGE_TOLERANCE}
+      and least(e.y1, e.y2) <= y + size / 2 + 2 * {EDGE_TOLERANCE}
+      and greatest(e.x1, e.x2) >= x - size / 2 - 2 * {EDGE_TOLERANCE})"""
 
 
 def area_tiles(areas: DataFrame) -> DataFrame:
     """(area_id, level, tx, ty, edges) of the tiles that hold a part of each area (area_id, outline).
 
     ``outline`` lists the corners as (lat, lon) structs; the ring closes by
-    itself. Tiles of level n are 2**n degrees wide. ``edges`` is null where
-    the whole tile is inside.
+    itself. Tiles of level n are 2**n degrees wide. ``edges`` has
+    those that matter in the tile, or null where the whole tile is inside.
     """
     corner = "outline[{0}].{1}"
     nxt = "(i + 1) % size(outline)"
@@ -63,7 +68,7 @@ def area_tiles(areas: DataFrame) -> DataFrame:
     placed = placed.select("*", F.expr("(tx + 0.5D) * size").alias("x"), F.expr("(ty + 0.5D) * size").alias("y"))
     border = placed.withColumn("border", F.expr(_TOUCHED))
     return (border.where(F.col("border") | F.expr(_INSIDE.format(x="x", y="y")))
-            .select("area_id", "level", "tx", "ty", F.when(F.col("border"), F.col("edges")).alias("edges")))
+            .select("area_id", "level", "tx", "ty", F.when(F.col("border"), F.expr(_NEEDED)).alias("edges")))
 
 
 def samples_in_areas(samples: DataFrame, areas: DataFrame) -> DataFrame:
@@ -73,7 +78,8 @@ def samples_in_areas(samples: DataFrame, areas: DataFrame) -> DataFrame:
     workers if they are small enough, and joined by a shuffle otherwise.
     """
     work_dir(samples.sparkSession)
-    tiles = area_tiles(areas).checkpoint()
+    # Few rows of areas become many tiles, so all task slots share them.
+    tiles = area_tiles(areas.repartition(areas.sparkSession.sparkContext.defaultParallelism)).checkpoint()
     used = tiles.groupBy("level").agg(F.count("*").alias("n"), F.sum(F.greatest(F.size("edges"), F.lit(0))).alias("edges")).collect()
     if sum(r["n"] * _TILE_BYTES + r["edges"] * _EDGE_BYTES for r in used) <= BROADCAST_MAX_BYTES:
         tiles = F.broadcast(tiles)
