@@ -174,6 +174,23 @@ def test_class_model_base_counts(docs):
     assert all(r["score"] < 0 and r["base_score"] < 0 and r["n_known"] <= r["n_tokens"] for r in rows)
 
 
+def test_class_model_uses_what_rare_words_say_about_the_next(spark):
+    """Beyond the frequent words, too, a word's class tells which words follow."""
+    common = [f"c{i}" for i in range(class_model.HEAD)]
+    texts = [" ".join(common[i:i + 4096]) for i in range(0, len(common), 4096)] * 3
+    texts += ["red apple", "blue river"] * 200
+    texts += [f"{first} {kind}{i} {last}" for i in range(40) for first, kind, last in
+              (("red", "r", "apple"), ("blue", "b", "river"))] * 2
+    ids = [i for i in range(2 * len(texts)) if zlib.crc32(str(i).encode()) % 5 != 1]
+    other = [i for i in range(100) if zlib.crc32(str(i).encode()) % 5 == 1]
+    asked = ["r7 apple", "b7 river", "r7 river", "b7 apple", "unmet apple"]
+    docs = spark.createDataFrame([*zip(ids, texts), *zip(other, asked)], "doc_id long, text string")
+    rows = class_model.class_model_scores(docs).where("held_out").collect()
+    score = {asked[other.index(r["doc_id"])]: r["score"] for r in rows}
+    assert score["r7 apple"] + score["b7 river"] > score["r7 river"] + score["b7 apple"] + 0.5
+    assert {r["n_known"] for r in rows} == {2, 3}
+
+
 def test_page_text_leaves_out_what_surrounds_it(spark):
     page = ("<html><head><title>t</title></head><body><nav>Menu</nav><div class='cookie notice'>Accept</div>"
             "<p>Shared slogan</p><article><h1>Title {0}</h1><p>Body &amp; <b>more</b> {0}.<br><p>End</article>"
