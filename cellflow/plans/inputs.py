@@ -37,9 +37,14 @@ def catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(spark, cat.read_cell_catalog(spark, table_path(tables_dir, "cell_catalog")))
 
 
-def raw_trace(spark: SparkSession, tables_dir: str, dataset: str) -> DataFrame:
+def scanned_trace(spark: SparkSession, tables_dir: str, dataset: str) -> DataFrame:
+    """A trace as its files are split, for jobs that shuffle its rows at once anyway."""
     name = params.TRACE_TABLES[params.check_dataset(dataset)]
-    return spread(spark, tr.read_trace_table(spark, table_path(tables_dir, name), dataset))
+    return tr.read_trace_table(spark, table_path(tables_dir, name), dataset)
+
+
+def raw_trace(spark: SparkSession, tables_dir: str, dataset: str) -> DataFrame:
+    return spread(spark, scanned_trace(spark, tables_dir, dataset))
 
 
 def region_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,6 +60,12 @@ def samples(spark: SparkSession, tables_dir: str, dataset: str = "phone",
     return tr.samples(raw_trace(spark, tables_dir, dataset), dataset, hour)
 
 
+def lookup_samples(spark: SparkSession, tables_dir: str, dataset: str = "phone",
+                   hour: int | None = 8) -> DataFrame:
+    """``samples`` for ``CellGrid.nearest_pairs``, which brings each user's rows together itself."""
+    return tr.samples(scanned_trace(spark, tables_dir, dataset), dataset, hour)
+
+
 def grid(spark: SparkSession, tables_dir: str) -> CellGrid:
     """The region's cells tiled for the coverage join."""
     return CellGrid(region_cells(spark, tables_dir))
@@ -67,10 +78,10 @@ def coverage(spark: SparkSession, tables_dir: str, dataset: str = "phone",
 
 def attachments(spark: SparkSession, tables_dir: str, dataset: str = "phone",
                 hour: int | None = 8) -> DataFrame:
-    near = grid(spark, tables_dir).nearest_pairs(samples(spark, tables_dir, dataset, hour), params.DEFAULT_K)
+    near = grid(spark, tables_dir).nearest_pairs(lookup_samples(spark, tables_dir, dataset, hour), params.DEFAULT_K)
     return nearest_cells(near)
 
 
 def serving(spark: SparkSession, tables_dir: str, dataset: str = "phone",
             hour: int | None = 8) -> DataFrame:
-    return serving_cell(grid(spark, tables_dir).nearest_pairs(samples(spark, tables_dir, dataset, hour)))
+    return serving_cell(grid(spark, tables_dir).nearest_pairs(lookup_samples(spark, tables_dir, dataset, hour)))

@@ -250,7 +250,7 @@ def dataset_cell_hourly_users(spark: SparkSession, tables_dir: str) -> DataFrame
     g = io.grid(spark, tables_dir)
     parts = []
     for d in params.DATASETS:
-        att = cov.nearest_cells(g.nearest_pairs(io.samples(spark, tables_dir, d, None), params.DEFAULT_K))
+        att = cov.nearest_cells(g.nearest_pairs(io.lookup_samples(spark, tables_dir, d, None), params.DEFAULT_K))
         parts.append(load.cell_hourly_users(att).select(F.lit(d).alias("dataset"), "*"))
     return _union(parts)
 
@@ -378,7 +378,7 @@ def cell_dwell_times(spark: SparkSession, tables_dir: str, dataset: str = "phone
 
 def cell_outage_takeover(spark: SparkSession, tables_dir: str, dataset: str = "phone") -> DataFrame:
     """Which cells would take over each cell's users if it failed, and how many would lose coverage."""
-    return cov.outage_takeovers(io.samples(spark, tables_dir, dataset, None), io.grid(spark, tables_dir))
+    return cov.outage_takeovers(io.lookup_samples(spark, tables_dir, dataset, None), io.grid(spark, tables_dir))
 
 
 def commuter_flows(spark: SparkSession, tables_dir: str, dataset: str = "phone",
@@ -442,7 +442,7 @@ def dataset_cell_hourly_handovers(spark: SparkSession, tables_dir: str) -> DataF
     g = io.grid(spark, tables_dir)
     parts = []
     for d in params.DATASETS:
-        srv = cov.serving_cell(g.nearest_pairs(io.samples(spark, tables_dir, d, None)))
+        srv = cov.serving_cell(g.nearest_pairs(io.lookup_samples(spark, tables_dir, d, None)))
         parts.append(mob.cell_hourly_handovers(mob.detect_handovers(srv))
                      .select(F.lit(d).alias("dataset"), "*"))
     return _union(parts)
@@ -452,7 +452,8 @@ _TRUCK_KEYS = ("entity_id", "day", "hour", "sec")
 
 
 def _truck_coverage(spark: SparkSession, tables_dir: str, k: int = 1) -> DataFrame:
-    return io.grid(spark, tables_dir).nearest_pairs(read_truck_trace(spark, tables_dir), k)
+    return io.grid(spark, tables_dir).nearest_pairs(
+        tr.truck_samples(io.scanned_trace(spark, tables_dir, "truck")), k)
 
 
 def truck_daily_handovers(spark: SparkSession, tables_dir: str) -> DataFrame:
