@@ -38,3 +38,10 @@ def test_samples_are_not_spread_before_their_own_shuffle(spark, folder, monkeypa
     monkeypatch.setattr(jobs.io, "serving", lambda *a, **k: plans.append(original(*a, **k)) or plans[-1])
     job(spark, folder)
     assert plans and not any("RoundRobinPartitioning" in _plan(p) for p in plans)
+
+
+@pytest.mark.parametrize("operator", [mob.user_encounters])
+def test_serving_cells_are_worked_out_once(spark, operator):
+    serving, seen = _counted(spark)
+    assert operator(serving).count() > 0
+    assert seen.value == 80
