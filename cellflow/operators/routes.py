@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellflow.session import work_dir
+from cellflow.session import stored, work_dir
 
 SHORTEST = 3
 
@@ -32,8 +32,9 @@ def frequent_routes(serving: DataFrame, min_users: int = 3, entity_keys: tuple[s
     length = 1
     while True:
         ahead = F.lead(F.struct("place", "cells")).over(following)
-        longer = (places.withColumn("ahead", ahead).where("ahead.place = place + 1")
-                  .select(*user, "place", F.concat("cells", F.slice("ahead.cells", -1, 1)).alias("cells")))
+        # Stored, since it is both counted and cut down to the places that remain.
+        longer = stored(places.withColumn("ahead", ahead).where("ahead.place = place + 1")
+                        .select(*user, "place", F.concat("cells", F.slice("ahead.cells", -1, 1)).alias("cells")))
         length += 1
         counts = (longer.groupBy("cells").agg(F.count_distinct(F.struct(*user)).alias("users"))
                   .where(F.col("users") >= min_users).checkpoint())
@@ -41,4 +42,4 @@ def frequent_routes(serving: DataFrame, min_users: int = 3, entity_keys: tuple[s
             found.append(counts)
             if counts.isEmpty():
                 return reduce(DataFrame.unionByName, found)
-        places = longer.join(counts, "cells", "left_semi").checkpoint()
+        places = longer.join(counts, "cells", "left_semi")

@@ -40,7 +40,7 @@ def test_samples_are_not_spread_before_their_own_shuffle(spark, folder, monkeypa
     assert plans and not any("RoundRobinPartitioning" in _plan(p) for p in plans)
 
 
-@pytest.mark.parametrize("operator", [mob.user_encounters])
+@pytest.mark.parametrize("operator", [mob.user_encounters, frequent_routes])
 def test_serving_cells_are_worked_out_once(spark, operator):
     serving, seen = _counted(spark)
     assert operator(serving).count() > 0
