@@ -47,7 +47,8 @@ def cell_hourly_visits(attachments: DataFrame) -> DataFrame:
     into per-second aggregates and one window over at most 3,600 seconds per
     (cell, hour), however many attachments a busy cell has.
     """
-    per_user = attachments.select("cell_id", "hour", "sec", "entity_id").distinct()
+    # Shuffled once: all later steps find the rows of a cell and hour together.
+    per_user = attachments.select("cell_id", "hour", "sec", "entity_id").distinct().repartition("cell_id", "hour")
     per_sec = (per_user.groupBy("cell_id", "hour", "sec")
                .agg(F.count("*").alias("n_users"),
                     F.min("entity_id").alias("first_user"),

@@ -45,3 +45,12 @@ def test_serving_cells_are_worked_out_once(spark, operator):
     serving, seen = _counted(spark)
     assert operator(serving).count() > 0
     assert seen.value == 80
+
+
+def test_visits_shuffle_attachments_once(spark):
+    made_up = spark.range(100).select(F.concat(F.lit("c"), F.col("id") % 2).alias("cell_id"), (F.col("id") % 1).cast("int").alias("hour"),
+                                      F.col("id").cast("int").alias("sec"), F.concat(F.lit("u"), F.col("id") % 3).alias("entity_id"))
+    together = made_up.repartition("entity_id", "hour")
+    visits = load.cell_hourly_visits(together)
+    assert _plan(visits).count("Exchange") == 2
+    assert [r["visits"] for r in visits.collect()] == [50, 50]
