@@ -264,18 +264,22 @@ class CellGrid:
                 {lv: sorted(r["depth"] for r in used if r["level"] == lv) for lv in levels},
                 size <= self.broadcast_max_bytes)
 
-    def nearest_pairs(self, samples: DataFrame, k: int = 1, other_than: str | None = None) -> DataFrame:
+    def nearest_pairs(self, samples: DataFrame, k: int = 1, other_than: str | None = None,
+                      by_id: bool = False) -> DataFrame:
         """Those of ``pairs`` that can be among each sample row's k nearest cell rows, all of these included.
 
         ``other_than`` names a column with a cell id that does not count for
-        its sample; k is then 1. Samples of one user and hour are brought
+        its sample; k is then 1. With ``by_id`` the nearest rows of the k nearest
+        cell ids are found, and rows without an id left out. Samples of one user and hour are brought
         together first, so that steps per user and time need no further
         shuffle, and only samples are shuffled, not their pairs.
         """
         if other_than and k != 1:
             raise ValueError("other_than finds one cell per sample")
+        if other_than:
+            k, by_id = 2, True
         carry = [c for c in samples.columns if c not in ("lat", "lon")]
-        lists, whole, used, small = self.short_lists(2 if other_than else k, bool(other_than))
+        lists, whole, used, small = self.short_lists(k, by_id)
         if not any(used.values()):
             return samples.where(F.lit(False)).select(
                 *carry, F.lit(None).cast("string").alias("cell_id"), F.lit(None).cast("long").alias("cell_seq"),
@@ -314,7 +318,7 @@ class CellGrid:
 
         # Cells beyond all of ``near`` are out; the slack keeps those as far as the last of them.
         # Generators again keep each distance from being worked out several times.
-        far = [h(F.get("near", F.lit(i)).getField) * (1 + 1e-12) + 1e-30 for i in range(2 if other_than else k)]
+        far = [h(F.get("near", F.lit(i)).getField) * (1 + 1e-12) + 1e-30 for i in range(k)]
         far = F.greatest(*far) if len(far) > 1 else far[0]
         listed = met.select(*carry, *terms, "cells", F.explode(F.array(far)).alias("far")).select(
             *carry, *terms, "far", F.inline("cells"))
@@ -381,18 +385,16 @@ def outage_takeovers(samples: DataFrame, grid: CellGrid) -> DataFrame:
 
     Returns ``cell_id, hour, takeover_cell, times, users``, with a null
     ``takeover_cell`` where no other cell covers the user. All rows of a
-    failing cell's id go with it. The next nearest cell is looked up again
-    without the serving cell. Both lookups give few rows per sample.
+    failing cell's id go with it, so the two nearest ids of each user and time
+    tell both cells. Ids are never null.
     """
     keys = ["entity_id", "sec", "hour"]
-    own = serving_cell(grid.nearest_pairs(samples)).select(*keys, F.col("cell_id").alias("own")).checkpoint()
-    others = grid.nearest_pairs(samples.join(own, keys), other_than="own")
-    next_best = F.struct("dist_m", "cell_seq", "cell_id")
-    # Rows without a candidate keep the times that only one cell covers.
-    rows = others.select(*keys, "own", next_best.alias("next")).unionByName(
-        own.select(*keys, "own", F.lit(None).cast("struct<dist_m:double,cell_seq:bigint,cell_id:string>").alias("next")))
-    moved = rows.groupBy(*keys, "own").agg(F.min("next").alias("next"))
-    return (moved.groupBy(F.col("own").alias("cell_id"), "hour", F.col("next.cell_id").alias("takeover_cell"))
+    per_id = grid.nearest_pairs(samples, 2, by_id=True).groupBy(*keys, "cell_id").agg(
+        F.min(F.struct("dist_m", "cell_seq")).alias("best"))
+    in_turn = Window.partitionBy(*keys).orderBy("best")
+    moved = per_id.select(*keys, "cell_id", F.lead("cell_id").over(in_turn).alias("takeover_cell"),
+                          F.row_number().over(in_turn).alias("rank")).where("rank = 1")
+    return (moved.groupBy("cell_id", "hour", "takeover_cell")
             .agg(F.count("*").alias("times"), F.count_distinct("entity_id").alias("users")))
 
 

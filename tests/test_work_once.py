@@ -47,6 +47,11 @@ def test_serving_cells_are_worked_out_once(spark, operator):
     assert seen.value == 80
 
 
+def test_an_outage_looks_samples_up_once(spark, folder):
+    plan = _plan(jobs.cell_outage_takeover(spark, folder))
+    assert plan.count("phone_trace") == 1 and "SortMergeJoin" not in plan and "Scan ExistingRDD" not in plan
+
+
 def test_visits_shuffle_attachments_once(spark):
     made_up = spark.range(100).select(F.concat(F.lit("c"), F.col("id") % 2).alias("cell_id"), (F.col("id") % 1).cast("int").alias("hour"),
                                       F.col("id").cast("int").alias("sec"), F.concat(F.lit("u"), F.col("id") % 3).alias("entity_id"))
