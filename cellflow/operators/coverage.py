@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from cellflow import params
 from cellflow.functions.geo import unit_lat_lon
 from cellflow.operators import quarters
-from cellflow.session import work_dir
+from cellflow.session import stored, work_dir
 
 # Grid levels: tile edge as a multiple of the finest tile; the last level is
 # one tile for the whole sphere.
@@ -230,9 +230,9 @@ class CellGrid:
         the finest tile of a point has all cells that cover it.
         """
         place = F.col("tile_key") % _LEVEL_SHIFT
-        own = cell_tiles(self.cells, tile_deg, _MAX_WHOLE_TILES, self.radius_m).select(
+        own = stored(cell_tiles(self.cells, tile_deg, _MAX_WHOLE_TILES, self.radius_m).select(
             "level", F.floor(place / _TY_SHIFT).alias("ty"), (place % _TY_SHIFT).alias("tx"),
-            "range_m", *quarters.CELL_FIELDS).checkpoint()
+            "range_m", *quarters.CELL_FIELDS))
         tiles = own.select("level", "ty", "tx").distinct()
         levels = sorted(r["level"] for r in own.select("level").distinct().collect())
         every = own
@@ -253,10 +253,10 @@ class CellGrid:
         tile_deg = min(self.tile_deg * _WHOLE_TILES, 1.0)
         sizes = {lv: tile_deg * f for lv, f in enumerate(LEVEL_FACTORS)} | {GLOBAL_LEVEL: 360.0}
         every, tiles, levels = self._whole_tiles(tile_deg)
-        lists = (every.groupBy("level", "ty", "tx")
-                 .applyInArrow(quarters.cut_tiles(sizes, self.radius_m, k, by_id), quarters.TYPE)
-                 .select(_part_key(F.col("level"), F.col("depth"), F.col("ty"), F.col("tx")).alias("tile_key"),
-                         "level", "depth", "near", "cells").checkpoint())
+        lists = stored(every.groupBy("level", "ty", "tx")
+                       .applyInArrow(quarters.cut_tiles(sizes, self.radius_m, k, by_id), quarters.TYPE)
+                       .select(_part_key(F.col("level"), F.col("depth"), F.col("ty"), F.col("tx")).alias("tile_key"),
+                               "level", "depth", "near", "cells"))
         used = lists.groupBy("level", "depth").agg(F.count("*").alias("n"), F.sum(F.size("cells")).alias("cells")).collect()
         size = sum(r["n"] + r["cells"] for r in used) * _TILE_ROW_BYTES
         whole = tiles.select("level", _part_key(F.col("level"), F.lit(0), F.col("ty"), F.col("tx")).alias("whole_key"))

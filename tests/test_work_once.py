@@ -59,3 +59,7 @@ def test_visits_shuffle_attachments_once(spark):
     visits = load.cell_hourly_visits(together)
     assert _plan(visits).count("Exchange") == 2
     assert [r["visits"] for r in visits.collect()] == [50, 50]
+
+
+def test_short_lists_are_kept_as_a_compressed_table(spark, folder):
+    assert jobs.io.grid(spark, folder).short_lists(3, False)[0].inputFiles()
